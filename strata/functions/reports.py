@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,23 @@ def order_line(orderkey: str = "orderkey", price: str = "totalprice",
     )
 
 
-def json_array_line(*cols: str) -> Column:
-    """A JSON array text of the given columns, e.g. ``["news", 1.5]``."""
-    return F.to_json(F.array(*[F.col(c).cast("variant") for c in cols]))
+def _json_array(fields) -> Column:
+    items = [_json_array(f) if isinstance(f, (list, tuple)) else F.col(f).cast("variant")
+             for f in fields]
+    return F.array(*items).cast("variant")
+
+
+def json_array_line(*fields) -> Column:
+    """A positional JSON array text of the given columns; a list nests an inner array.
+
+    ``json_array_line("subreddit", "avg_score")`` gives ``["news",1.5]`` and
+    ``json_array_line("subreddit", ["score", "author"])`` gives ``["news",[6,"a"]]``.
+    """
+    return F.to_json(_json_array(fields))
+
+
+def ordered_report(df: DataFrame, by: list[Column | str], limit: int | None = None) -> DataFrame:
+    """Rows in a total order (ascending names, or columns such as ``F.desc("x")``),
+    optionally only the first ``limit``; with a limit Spark keeps a top-k per task."""
+    out = df.orderBy(*by)
+    return out.limit(limit) if limit is not None else out

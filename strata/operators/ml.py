@@ -75,6 +75,22 @@ def split_rows(df: DataFrame, keys: list[str], fraction: float = TRAIN_FRACTION,
     return df.where(u < fraction), df.where(u >= fraction)
 
 
+def assemble_features(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
+    """Add a vector column ``out`` from the numeric columns ``cols``."""
+    return VectorAssembler(inputCols=cols, outputCol=out).transform(df)
+
+
+def index_labels(df: DataFrame, col: str = "word", out: str = "label") -> DataFrame:
+    """Add ``out``: the index of ``col``'s value, most frequent first (ties by value).
+
+    Counting is a distributed aggregation; only the distinct labels reach the driver,
+    as the fitted indexer's vocabulary.
+    """
+    indexer = StringIndexer(inputCol=col, outputCol=out, handleInvalid="error",
+                            stringOrderType="frequencyDesc")
+    return indexer.fit(df).transform(df)
+
+
 # ---------------------------------------------------------------- metrics
 
 def label_index(df: DataFrame, col: str = "word") -> DataFrame:
@@ -221,6 +237,16 @@ def feature_importances(model: PipelineModel, features: list[str]) -> list[tuple
     return list(zip(features, [float(v) for v in trees.featureImportances.toArray()]))
 
 
+def score_saved_model(path: str, df: DataFrame) -> DataFrame:
+    """Load the pipeline saved at ``path`` and add its ``prediction`` to ``df``."""
+    return PipelineModel.load(path).transform(df)
+
+
+def forecast_next_day(model: PipelineModel, highs: DataFrame) -> DataFrame:
+    """``(station, date, prediction)`` for the day after each station's last reading."""
+    return model.transform(next_day_inputs(highs)).select("station", "date", "prediction")
+
+
 def next_day_inputs(highs: DataFrame) -> DataFrame:
     """Per station: the day after its latest reading and that reading as yesterday's high.
 

@@ -183,8 +183,7 @@ def tmax_saved_model_scores(spark: SparkSession, data_dir: str, max_iter: int =
     """Train and save, load the model back from storage and score the validation rows."""
     path = scratch_path(spark, "tmax-model")
     _, validation, _ = train_tmax(_highs(spark, data_dir), path, True, max_iter)
-    loaded = PipelineModel.load(path)
-    return loaded.transform(validation).select("station", "date", "tmax", "prediction")
+    return ml.score_saved_model(path, validation).select("station", "date", "tmax", "prediction")
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
@@ -193,5 +192,4 @@ def next_day_forecast(spark: SparkSession, data_dir: str, max_iter: int = 100) -
     path = scratch_path(spark, "tmax-model")
     highs = _highs(spark, data_dir)
     train_tmax(highs, path, True, max_iter)
-    model = PipelineModel.load(path)
-    return model.transform(ml.next_day_inputs(highs)).select("station", "date", "prediction")
+    return ml.forecast_next_day(PipelineModel.load(path), highs)

@@ -54,6 +54,29 @@ def run_update_stream(agg: DataFrame, out_dir: str, checkpoint_dir: str,
         raise q.exception()
 
 
+def write_updates(agg: DataFrame, checkpoint_dir: str, sink: str = "console",
+                  out_dir: str | None = None, timeout: float | None = 600) -> None:
+    """Emit the revised result after each micro-batch for at most ``timeout`` seconds.
+
+    ``sink='console'`` prints the updated rows; ``sink='log'`` keeps them in the
+    replayable update log under ``out_dir`` (see ``latest``).
+    """
+    if sink == "log":
+        if out_dir is None:
+            raise ValueError("the update log needs out_dir")
+        run_update_stream(agg, out_dir, checkpoint_dir, timeout=timeout, available_now=False)
+        return
+    q = (agg.writeStream.outputMode("update").format(sink)
+         .option("checkpointLocation", checkpoint_dir).start())
+    try:
+        if timeout is None:
+            q.awaitTermination()
+        else:
+            q.awaitTermination(timeout)
+    finally:
+        q.stop()
+
+
 def latest(spark: SparkSession, out_dir: str, schema: str | None, keys: list[str]) -> DataFrame:
     """The current result: per key, the row written by the latest micro-batch.
 

@@ -313,3 +313,22 @@ def test_split_depends_on_keys_only(spark, frac):
     share = a.where("split = 'train'").count() / 20000
     assert abs(share - frac) < 0.02
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_nested_json_array_and_ordered_report(spark):
+    from strata.functions.reports import json_array_line, ordered_report
+    df = spark.createDataFrame([("news", 6, "a"), ("meta", -2, None), ("news", 1, "b")],
+                               "subreddit string, score bigint, author string")
+    got = [r["j"] for r in ordered_report(
+        df.select("score", json_array_line("subreddit", ["score", "author"]).alias("j")),
+        [F.desc("score")], limit=2).collect()]
+    assert got == ['["news",[6,"a"]]', '["news",[1,"b"]]']
+
+
+def test_index_labels_and_features(spark):
+    df = spark.createDataFrame([(1, 2, 3, "b"), (4, 5, 6, "a"), (7, 8, 9, "b")],
+                               "R int, G int, B int, word string")
+    got = {r["word"]: r["label"] for r in ml.index_labels(df).collect()}
+    assert got == {"b": 0.0, "a": 1.0}
+    vec = ml.assemble_features(df, ["R", "G", "B"]).first()["features"]
+    assert list(vec) == [1.0, 2.0, 3.0]
