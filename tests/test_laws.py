@@ -148,7 +148,7 @@ def test_stream_restart_neither_loses_nor_recounts(spark, tmp_out):
 def test_tmax_model_save_load_and_quality(spark, data_root, tmp_out):
     sf = os.path.join(data_root, "sf0.01")
     highs = read_table(spark, sf, "daily_highs")
-    model, validation, feats = model_jobs.train_tmax(highs, tmp_out + "/m", True, max_iter=20)
+    model, validation, feats = model_jobs.train_tmax(highs, tmp_out + "/m", True)
     before = {(r["station"], r["date"]): r["prediction"]
               for r in model.transform(validation).collect()}
     after = {(r["station"], r["date"]): r["prediction"]
@@ -174,3 +174,33 @@ def test_colour_model_beats_majority(spark, small_dir):
 
 def test_table_path():
     assert table_path("/d/", "t") == "/d/t.parquet"
+
+
+def test_approx_distinct_words_within_five_percent(spark, small_dir):
+    lines_df = read_table(spark, small_dir, "text_lines")
+    exact = text.tokenize(lines_df).select("word").distinct().count()
+    est = text.approx_distinct_words(lines_df).first()["distinct_words"]
+    assert abs(est - exact) / exact < 0.05
+
+
+def test_merge_of_one_round_equals_search_of_three_hops(spark, small_dir):
+    from strata.operators import graph
+    from strata.plans import graph as graph_jobs
+    merged = graph_jobs.merge_best_paths(spark, small_dir)
+    edges = graph.adjacency_to_edges(read_table(spark, small_dir, "link_lines"))
+    assert rows(merged) == rows(graph.bfs_distances(edges, 1, max_hops=3))
+
+
+def test_tmax_calendar_model_quality(spark, small_dir):
+    r = model_jobs.tmax_model_calendar(spark, small_dir).first()
+    assert r["r2"] > 0.4
+
+
+def test_next_day_forecast_rows(spark, small_dir):
+    highs = read_table(spark, small_dir, "daily_highs")
+    got = {r["station"]: r for r in model_jobs.next_day_forecast(spark, small_dir).collect()}
+    last = {r["station"]: r["d"] for r in ml.complete_rows(
+        highs, ["latitude", "longitude", "elevation"]).groupBy("station")
+        .agg(F.date_add(F.max("date"), 1).alias("d")).collect()}
+    assert {k: v["date"] for k, v in got.items()} == last
+    assert all(v["prediction"] is not None for v in got.values())
