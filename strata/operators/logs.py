@@ -14,10 +14,6 @@ def _matched(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_ok", F.coalesce(F.col("value").rlike(LOG_LINE_PATTERN), F.lit(False)))
 
 
-def _group(i: int):
-    return F.regexp_extract("value", LOG_LINE_PATTERN, i)
-
-
 def parse_access_logs(lines: DataFrame) -> DataFrame:
     """``(host, datetime, path, bytes)`` for every line in Common Log Format.
 
@@ -25,10 +21,18 @@ def parse_access_logs(lines: DataFrame) -> DataFrame:
     ident instead of ``- -``, truncation, trailing spaces, headers, blanks) give no row.
     ``datetime`` is the wall-clock time with the zone offset ignored; an impossible date
     gives null.
+
+    The pattern is matched once per line. A matching line is exactly ten fields
+    separated by single spaces (host, ``-``, ``-``, ``[time``, ``zone]``, ``"METHOD``,
+    path, ``HTTP/d.d"``, status, bytes), so the fields are then taken by position from
+    a plain split instead of one regular-expression pass per field.
     """
+    f = F.split(F.col("value"), " ")
     return (_matched(lines).where("_ok")
-            .select(_group(1).alias("host"), wall_clock(_group(2)).alias("datetime"),
-                    _group(4).alias("path"), _group(6).try_cast("bigint").alias("bytes")))
+            .select(F.get(f, 0).alias("host"),
+                    wall_clock(F.substring(F.get(f, 3), 2, 64)).alias("datetime"),
+                    F.get(f, 6).alias("path"),
+                    F.get(f, 9).try_cast("bigint").alias("bytes")))
 
 
 def access_line_rejects(lines: DataFrame) -> DataFrame:
