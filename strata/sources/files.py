@@ -78,8 +78,9 @@ def rebalance_files(df: DataFrame, path: str, n: int = 8) -> None:
     """Rewrite the lines of ``df`` as exactly ``n`` text files of about equal size.
 
     A round-robin repartition spreads the lines evenly whatever the input layout: a
-    single huge gzip file (which cannot be split) becomes ``n`` splittable parts. Empty
-    partitions still produce their (empty) file, so the folder holds exactly ``n`` parts.
+    single huge gzip file (which cannot be split) becomes ``n`` splittable parts, one
+    per partition (with fewer than ``n`` lines some partitions are empty and write no
+    file).
     """
     if n < 1:
         raise ValueError("n must be at least 1")
