@@ -17,7 +17,7 @@ from strata.operators import comments, graph, logs, ml, orders, pageviews, text,
 from strata.plans import logs as log_jobs
 from strata.plans import models as model_jobs
 from strata.sources import files, tables
-from strata.sources.streams import read_message_stream
+from strata.sources.streams import MESSAGE_SCHEMA, read_message_stream
 from strata.streaming import jobs as stream_jobs
 from strata.streaming.updates import run_update_stream
 
@@ -116,7 +116,12 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         print([r["node"] for r in path.orderBy("step").collect()])
     elif job == "stream-regression":
         options = dict(o.split("=", 1) for o in args.option)
-        msgs = read_message_stream(spark, args.format, **options)
+        if args.format == "kafka":
+            options.setdefault("subscribe", args.input)
+            msgs = read_message_stream(spark, "kafka", **options)
+        else:
+            msgs = read_message_stream(spark, args.format, schema=MESSAGE_SCHEMA,
+                                       path=args.input, **options)
         agg = stream_jobs.running_regression(stream_jobs.parse_xy(msgs))
         run_update_stream(agg, args.output, args.checkpoint, timeout=args.timeout,
                           available_now=False)
@@ -134,9 +139,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif job == "tmax-forecast":
         from pyspark.ml import PipelineModel
         highs = _read(spark, args.input, args.input_format, DAILY_HIGHS_SCHEMA)
-        model = PipelineModel.load(args.model)
-        out = model.transform(ml.next_day_inputs(highs)).select("station", "date", "prediction")
-        out.write.mode("overwrite").json(args.output)
+        ml.forecast_next_day(PipelineModel.load(args.model), highs) \
+            .write.mode("overwrite").json(args.output)
     else:
         raise SystemExit(f"unknown job {job}")
 
@@ -181,7 +185,9 @@ def parser() -> argparse.ArgumentParser:
     sp = job("shortest-path", "shortest link path between two nodes")
     sp.add_argument("--source", type=int, required=True)
     sp.add_argument("--target", type=int, required=True)
-    sr = job("stream-regression", "running least-squares line over a message topic")
+    sr = job("stream-regression",
+             "running least-squares line over a message topic (input: topic, or a folder "
+             "for file formats)")
     sr.add_argument("--format", default="kafka")
     sr.add_argument("--option", action="append", default=[],
                     help="source option key=value, e.g. subscribe=xy")
