@@ -43,3 +43,8 @@ def ordered_report(df: DataFrame, by: list[Column | str], limit: int | None = No
     optionally only the first ``limit``; with a limit Spark keeps a top-k per task."""
     out = df.orderBy(*by)
     return out.limit(limit) if limit is not None else out
+
+
+def json_array_report(df: DataFrame, fields: list) -> DataFrame:
+    """``(line)``: each row as a positional JSON array of ``fields`` (lists nest)."""
+    return df.select(json_array_line(*fields).alias("line"))

@@ -264,3 +264,27 @@ def next_day_inputs(highs: DataFrame) -> DataFrame:
                        F.col("_l.elevation").alias("elevation"),
                        F.dayofyear(nxt).alias("day_of_year"),
                        F.col("_l.tmax").alias("yesterday_tmax"))
+
+
+# ---------------------------------------------------------------- named entry points
+
+def train_rgb_classifier(train: DataFrame, max_iter: int = 1000) -> PipelineModel:
+    """Colour name from R, G, B: network 3-30-words, seed 123."""
+    return fit_colour_model(train, lab=False, max_iter=max_iter)
+
+
+def train_lab_classifier(train: DataFrame, max_iter: int = 1000) -> PipelineModel:
+    """The same network on CIELAB coordinates computed inside the fitted pipeline."""
+    return fit_colour_model(train, lab=True, max_iter=max_iter)
+
+
+def classification_score(predictions: DataFrame) -> DataFrame:
+    """One row ``f1``: support-weighted F1 of ``label`` against ``prediction``."""
+    return weighted_f1(predictions).select("f1")
+
+
+def train_tmax_regressor(rows: DataFrame, use_yesterday: bool = True,
+                         max_iter: int = 100) -> PipelineModel:
+    """Boosted trees on location, day of year and (optionally) yesterday's high."""
+    features = TMAX_FEATURES if use_yesterday else CALENDAR_FEATURES
+    return fit_tmax_model(complete_rows(rows, features), features, max_iter)

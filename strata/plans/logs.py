@@ -90,6 +90,11 @@ def store_requests(lines: DataFrame, table: str) -> None:
     stored.sortWithinPartitions("host", "id").write.mode("append").parquet(table)
 
 
+def load_access_logs(lines: DataFrame, table: str) -> None:
+    """Parse raw log lines and append them, with fresh ids, to the table at ``table``."""
+    store_requests(lines, table)
+
+
 def load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the log lines into a fresh stored table and return a scan of it."""
     table = scratch_path(spark, "request-table")

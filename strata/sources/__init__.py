@@ -1,6 +1,7 @@
 """Readers and writers: line files, JSON, CSV, page counts, keyed tables, streams."""
 
 from strata.sources.files import (
+    read_comments,
     read_csv,
     read_json_lines,
     read_pagecount_files,
@@ -20,6 +21,7 @@ from strata.sources.tables import (
 
 __all__ = [
     "DuplicateKeyError",
+    "read_comments",
     "read_csv",
     "read_json_lines",
     "read_keyed_table",

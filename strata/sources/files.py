@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.schemas import COMMENT_SCHEMA
+
 
 def read_text(spark: SparkSession, path: str | list[str], with_file_name: bool = False) -> DataFrame:
     """One row per line of the files under ``path``; gzip files are decompressed.
@@ -85,3 +87,8 @@ def rebalance_files(df: DataFrame, path: str, n: int = 8) -> None:
     if n < 1:
         raise ValueError("n must be at least 1")
     df.select("value").repartition(n).write.mode("overwrite").text(path)
+
+
+def read_comments(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Comment JSON lines under the fixed, nullable 21-field schema (no inference)."""
+    return read_json_lines(spark, path, COMMENT_SCHEMA)

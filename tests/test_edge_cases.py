@@ -332,3 +332,19 @@ def test_index_labels_and_features(spark):
     assert got == {"b": 0.0, "a": 1.0}
     vec = ml.assemble_features(df, ["R", "G", "B"]).first()["features"]
     assert list(vec) == [1.0, 2.0, 3.0]
+
+
+def test_named_entry_points(spark, tmp_out):
+    from strata.functions.reports import json_array_report
+    from strata.sources import read_comments
+    df = spark.createDataFrame([("news", 6, "a")], "subreddit string, score bigint, author string")
+    assert json_array_report(df, ["subreddit", ["score", "author"]]).first()["line"] == \
+        '["news",[6,"a"]]'
+    with open(tmp_out + "/c.json", "w") as f:
+        f.write("\n".join(COMMENT_LINES[:6]) + "\n")
+    got = read_comments(spark, tmp_out + "/c.json")
+    assert got.count() == 6 and len(got.columns) == 21
+    edges = graph.adjacency_to_edges(lines(spark, ["1: 2", "2: 3"]))
+    assert graph.bfs_snapshots(edges, 1).count() == 8
+    c = comments.parse_comments(lines(spark, COMMENT_LINES))
+    assert comments.split_comments(c).count() == 5
