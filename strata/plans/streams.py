@@ -68,36 +68,33 @@ def parse_xy_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                                         "CAST(value AS STRING) AS value"))
 
 
-def _run(spark: SparkSession, agg: DataFrame, name: str, schema: str, keys: list[str],
+def _run(spark: SparkSession, agg: DataFrame, name: str, keys: list[str],
          timeout: float | None = None) -> DataFrame:
     out = scratch_path(spark, name)
     run_update_stream(agg, out, out + "-checkpoint", timeout=timeout)
-    return latest(spark, out, schema, keys)
+    return latest(spark, out, keys)
 
 
 def stream_regression(spark: SparkSession, data_dir: str,
                       timeout: float | None = None) -> DataFrame:
     """Running least-squares line over the message stream; final ``(beta, alpha, n)``."""
     agg = jobs.running_regression(jobs.parse_xy(_messages(spark, data_dir)))
-    return _run(spark, agg, "stream-regression", "beta double, alpha double, n bigint", [],
-                timeout)
+    return _run(spark, agg, "stream-regression", [], timeout)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table_stream(spark, data_dir, "text_lines", _schema(spark, data_dir, "text_lines"))
-    return _run(spark, jobs.stream_word_count(lines), "stream-word-count",
-                "word string, count bigint", ["word"])
+    return _run(spark, jobs.stream_word_count(lines), "stream-word-count", ["word"])
 
 
 def stream_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table_stream(spark, data_dir, "access_lines",
                               _schema(spark, data_dir, "access_lines"))
-    return _run(spark, jobs.stream_host_traffic(lines), "stream-host-traffic",
-                "host string, requests bigint, total_bytes bigint", ["host"])
+    return _run(spark, jobs.stream_host_traffic(lines), "stream-host-traffic", ["host"])
 
 
 def stream_comment_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table_stream(spark, data_dir, "comment_lines",
                               _schema(spark, data_dir, "comment_lines"))
     return _run(spark, jobs.stream_comment_mean_score(lines), "stream-comment-means",
-                "subreddit string, avg_score double", ["subreddit"])
+                ["subreddit"])

@@ -27,8 +27,11 @@ def start_update_stream(agg: DataFrame, out_dir: str, checkpoint_dir: str,
     """Start the streaming aggregate ``agg`` writing its updates under ``out_dir``.
 
     ``available_now`` processes what is there and stops; otherwise micro-batches run
-    every ``processing_time`` (or as fast as possible) until stopped.
+    every ``processing_time`` (or as fast as possible) until stopped. An empty batch
+    ``-1`` fixes the log's schema, so ``latest`` works before any input arrived.
     """
+    spark = agg.sparkSession
+    spark.createDataFrame([], agg.schema).write.mode("overwrite").parquet(f"{out_dir}/{EPOCH}=-1")
     w = (agg.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
          .option("checkpointLocation", checkpoint_dir))
     if available_now:
@@ -77,19 +80,14 @@ def write_updates(agg: DataFrame, checkpoint_dir: str, sink: str = "console",
         q.stop()
 
 
-def latest(spark: SparkSession, out_dir: str, schema: str | None, keys: list[str]) -> DataFrame:
+def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The current result: per key, the row written by the latest micro-batch.
 
     ``max_by`` over the batch id is a partial aggregate, so compacting the log is one
     shuffle of at most one row per key and task. Without keys (a global aggregate)
     the latest row wins.
     """
-    try:
-        log = spark.read.parquet(out_dir)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(out_dir)
     values = [c for c in log.columns if c not in keys and c != EPOCH]
     if keys:
         best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_v"))

@@ -132,7 +132,7 @@ def test_stream_restart_neither_loses_nor_recounts(spark, tmp_out):
     def run():
         stream = spark.readStream.schema(schema).parquet(src)
         run_update_stream(jobs.running_regression(jobs.parse_xy(stream)), out, ck)
-        return latest(spark, out, None, []).first()
+        return latest(spark, out, []).first()
 
     add(1, [(0, "1 3"), (1, "2 5"), (2, "bad")])
     first = run()
