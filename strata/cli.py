@@ -120,8 +120,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             options.setdefault("subscribe", args.input)
             msgs = read_message_stream(spark, "kafka", **options)
         else:
-            msgs = read_message_stream(spark, args.format, schema=MESSAGE_SCHEMA,
-                                       path=args.input, **options)
+            schema = None if args.format == "text" else MESSAGE_SCHEMA
+            msgs = read_message_stream(spark, args.format, schema=schema, path=args.input,
+                                       **options)
         agg = stream_jobs.running_regression(stream_jobs.parse_xy(msgs))
         run_update_stream(agg, args.output, args.checkpoint, timeout=args.timeout,
                           available_now=False)

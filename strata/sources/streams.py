@@ -24,15 +24,17 @@ def read_message_stream(spark: SparkSession, format: str = "kafka",
     """Subscribe to a message source and decode each payload as UTF-8 text.
 
     ``format`` and ``options`` are passed through, e.g. ``format='kafka'`` with
-    ``kafka.bootstrap.servers`` and ``subscribe``; a file source needs ``schema`` and
-    ``path``. Returns ``(topic, partition, offset, value)``.
+    ``kafka.bootstrap.servers`` and ``subscribe``; a file source needs ``path`` (and
+    ``schema`` unless it is ``text``). Returns ``(topic, partition, offset, value)``;
+    a source without message coordinates (plain text lines) leaves them null.
     """
     reader = spark.readStream.format(format).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     raw = reader.load(path) if path is not None else reader.load()
-    return raw.select("topic", "partition", "offset",
-                      F.col("value").cast("string").alias("value"))
+    coords = [F.col(c) if c in raw.columns else F.lit(None).cast(t).alias(c)
+              for c, t in (("topic", "string"), ("partition", "int"), ("offset", "bigint"))]
+    return raw.select(*coords, F.col("value").cast("string").alias("value"))
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, table: str,

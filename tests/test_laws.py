@@ -204,3 +204,16 @@ def test_next_day_forecast_rows(spark, small_dir):
         .agg(F.date_add(F.max("date"), 1).alias("d")).collect()}
     assert {k: v["date"] for k, v in got.items()} == last
     assert all(v["prediction"] is not None for v in got.values())
+
+
+def test_text_message_stream(spark, tmp_out):
+    from strata.sources.streams import read_message_stream
+    src = os.path.join(tmp_out, "msgs")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write("1 3\n2 5\nbad\n3 7\n")
+    msgs = read_message_stream(spark, "text", path=src)
+    out, ck = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ck")
+    run_update_stream(jobs.running_regression(jobs.parse_xy(msgs)), out, ck)
+    r = latest(spark, out, []).first()
+    assert (r["beta"], r["alpha"], r["n"]) == (2.0, 1.0, 3)
