@@ -17,10 +17,14 @@ class DuplicateKeyError(ValueError):
 
 
 def read_keyed_table(spark: SparkSession, path: str | None = None, format: str = "parquet",
-                     columns: list[str] | None = None, **options: str) -> DataFrame:
-    """Scan a table; selecting ``columns`` here lets the scan read only those."""
+                     columns: list[str] | None = None, keys: dict[str, list] | None = None,
+                     **options: str) -> DataFrame:
+    """Scan a table, reading only ``columns`` and, with ``keys`` (column -> values),
+    only rows whose key is listed; both reach the source as pruning and pushed filters."""
     reader = spark.read.format(format).options(**options)
     df = reader.load(path) if path is not None else reader.load()
+    for col, values in (keys or {}).items():
+        df = df.where(F.col(col).isin(list(values)))
     return df.select(*columns) if columns else df
 
 

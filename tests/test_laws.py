@@ -217,3 +217,25 @@ def test_text_message_stream(spark, tmp_out):
     run_update_stream(jobs.running_regression(jobs.parse_xy(msgs)), out, ck)
     r = latest(spark, out, []).first()
     assert (r["beta"], r["alpha"], r["n"]) == (2.0, 1.0, 3)
+
+
+def test_long_key_lists_use_a_broadcast_key_table(spark, small_dir):
+    o, li, p = order_jobs.tables(spark, small_dir)
+    keys = list(range(1, 1500)) + [10 ** 9]
+    many = orders.order_parts(o, li, p, keys)
+    assert "BroadcastHashJoin" in many._jdf.queryExecution().executedPlan().toString() or \
+        "BroadcastExchange" in many._jdf.queryExecution().executedPlan().toString()
+    every = orders.order_parts(o, li, p).where(F.col("orderkey") < 1500)
+    assert rows(many) == rows(every)
+
+
+def test_keyed_scan_pushes_keys(spark, small_dir, tmp_out):
+    o, li, p = order_jobs.tables(spark, small_dir)
+    tables.write_keyed_table(orders.denormalize_orders(o, li, p), tmp_out + "/d", ["orderkey"])
+    got = tables.read_keyed_table(spark, tmp_out + "/d", columns=["orderkey", "part_names"],
+                                  keys={"orderkey": [1, 2, 3]})
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "In(orderkey" in plan and got.columns == ["orderkey", "part_names"]
+    assert sorted(r["orderkey"] for r in got.collect()) == \
+        sorted(r["orderkey"] for r in orders.denormalize_orders(o, li, p)
+               .where("orderkey IN (1, 2, 3)").collect())
