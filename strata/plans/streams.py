@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import scratch_path, table_path
-from strata.sources.streams import read_message_stream, read_table_stream
+from strata.sources.streams import read_message_stream, read_table_stream, table_stream_location
 from strata.streaming import jobs
 from strata.streaming.updates import latest, run_update_stream
 
@@ -46,8 +46,10 @@ def _schema(spark: SparkSession, data_dir: str, table: str):
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message table through the message-stream reader, as a file source."""
+    path, options = table_stream_location(spark, data_dir, "xy_messages")
     return read_message_stream(spark, "parquet", schema=_schema(spark, data_dir, "xy_messages"),
-                               path=data_dir, pathGlobFilter="xy_messages.parquet")
+                               path=path, **options)
 
 
 def read_message_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,24 @@ def read_message_stream(spark: SparkSession, format: str = "kafka",
     return raw.select(*coords, F.col("value").cast("string").alias("value"))
 
 
+def table_stream_location(spark: SparkSession, data_dir: str, table: str) -> tuple[str, dict]:
+    """(path, options) that stream the Parquet table ``table`` of ``data_dir``.
+
+    A table stored as a folder of part files streams that folder; a table stored as a
+    single file streams the enclosing folder, filtered to that file name.
+    """
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
+        return data_dir, {"pathGlobFilter": f"{table}.parquet"}
+    return path, {}
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, table: str,
                       schema: T.StructType | str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet table ``table`` of ``data_dir`` as a stream of new files."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}.parquet"))
+    path, options = table_stream_location(spark, data_dir, table)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
