@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import comments, graph, logs, ml, orders, pageviews, text, weather
 from strata.plans import logs as log_jobs
+from strata.session import apply_scale_defaults
 from strata.plans import models as model_jobs
 from strata.sources import files, tables
 from strata.sources.streams import MESSAGE_SCHEMA, read_message_stream
@@ -207,6 +208,7 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"strata {args.job}").getOrCreate()
+    apply_scale_defaults(spark)
     try:
         run(args, spark)
     finally:

@@ -51,3 +51,24 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     return df.checkpoint(eager=True)
+
+
+# Settings for large inputs, applied by the command line unless the launch sets them:
+# adaptive execution sizes shuffle partitions from a generous starting count down to
+# about 128 MB each, splits skewed join partitions, and scans read 128 MB splits.
+SCALE_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
+}
+
+
+def apply_scale_defaults(spark: SparkSession) -> None:
+    """Set ``SCALE_DEFAULTS`` where the application's launch configuration does not."""
+    launched = spark.sparkContext.getConf()
+    for key, value in SCALE_DEFAULTS.items():
+        if not launched.contains(key):
+            spark.conf.set(key, value)
