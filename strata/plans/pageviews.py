@@ -93,3 +93,13 @@ def top_page_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_page_per_hour_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_pages_joined(_articles(spark, data_dir))
+
+
+def top_page_per_hour_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top page per hour by joining the broadcast per-hour maxima back to the articles."""
+    return ops.top_pages_join_back(_articles(spark, data_dir), "broadcast")
+
+
+def top_page_per_hour_sortmerge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top page per hour by a sort-merge join of the per-hour maxima and the articles."""
+    return ops.top_pages_join_back(_articles(spark, data_dir), "merge")
