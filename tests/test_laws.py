@@ -239,3 +239,21 @@ def test_keyed_scan_pushes_keys(spark, small_dir, tmp_out):
     assert sorted(r["orderkey"] for r in got.collect()) == \
         sorted(r["orderkey"] for r in orders.denormalize_orders(o, li, p)
                .where("orderkey IN (1, 2, 3)").collect())
+
+
+def test_load_logs_round_trip(spark, small_dir):
+    from strata.plans import logs as log_jobs
+    stored = log_jobs.load_logs(spark, small_dir)
+    parsed = logs.parse_access_logs(read_table(spark, small_dir, "access_lines"))
+    assert rows(stored.drop("id")) == rows(parsed.select("host", "datetime", "path", "bytes"))
+    assert stored.select("id").distinct().count() == stored.count()
+
+
+def test_lab_colour_model_beats_majority(spark, small_dir):
+    colours = read_table(spark, small_dir, "colour_samples")
+    f1 = model_jobs.colour_lab_model(spark, small_dir).first()["f1"]
+    train, validation = ml.split_rows(colours, ["R", "G", "B", "word"])
+    top = train.groupBy("word").count().orderBy(F.desc("count"), "word").first()["word"]
+    base = ml.weighted_f1(validation.select(F.col("word").alias("label"),
+                                            F.lit(top).alias("prediction"))).first()["f1"]
+    assert f1 > base
