@@ -55,7 +55,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 # Settings for large inputs, applied by the command line unless the launch sets them:
 # adaptive execution sizes shuffle partitions from a generous starting count down to
-# about 128 MB each, splits skewed join partitions, and scans read 128 MB splits.
+# about 128 MB each, splits skewed join partitions, and scans read 128 MB splits;
+# streaming state lives in RocksDB (off the JVM heap) with changelog checkpoints.
 SCALE_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -63,6 +64,9 @@ SCALE_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
