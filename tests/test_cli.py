@@ -5,9 +5,14 @@ from __future__ import annotations
 import glob
 import gzip
 import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
 
 from strata import cli
 from strata.session import read_table
+from strata.streaming.updates import latest
 
 
 def run(spark, *argv):
@@ -48,3 +53,66 @@ def test_max_temp_range_csv(spark, small_dir, tmp_out):
     a = spark.read.csv(tmp_out + "/a").collect()
     b = spark.read.csv(tmp_out + "/b").collect()
     assert a and sorted(a) == sorted(b)
+
+
+@pytest.fixture(scope="module")
+def raw_files(spark, data_root):
+    """Raw input files (text, JSON lines, CSV, page-count files) made from the smallest
+    tables, in the layouts the command line reads."""
+    sf = os.path.join(data_root, "sf0.001")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = lambda name: read_table(spark, sf, name)
+    t("comment_lines").select("value").write.text(base + "/comments")
+    t("access_lines").select("value").write.text(base + "/logs")
+    t("weather_obs").write.csv(base + "/obs")
+    t("daily_highs").write.csv(base + "/highs")
+    t("colour_samples").write.csv(base + "/colours")
+    os.makedirs(base + "/pages")
+    for r in t("pagecount_lines").select("file_name").distinct().limit(3).collect():
+        name = r["file_name"].removesuffix(".gz")
+        rows_ = t("pagecount_lines").where(F.col("file_name") == r["file_name"]).collect()
+        with open(os.path.join(base, "pages", name), "w", encoding="utf-8") as f:
+            f.write("\n".join(x["value"] for x in rows_) + "\n")
+    os.makedirs(base + "/orders")
+    for name in ("order_headers", "order_lines", "part_catalog"):
+        t(name).write.parquet(f"{base}/orders/{name}.parquet")
+    t("xy_messages").write.parquet(base + "/messages")
+    return base
+
+
+def test_batch_jobs_write_outputs(spark, raw_files):
+    b = raw_files
+    run(spark, "comment-means", b + "/comments", b + "/o/means")
+    run(spark, "comment-sign-split", b + "/comments", b + "/o/split")
+    run(spark, "relative-score", b + "/comments", b + "/o/rel", "--broadcast")
+    run(spark, "weather-etl", b + "/obs", b + "/o/etl")
+    run(spark, "top-page-per-hour", b + "/pages", b + "/o/top")
+    run(spark, "top-page-per-hour", b + "/pages", b + "/o/topj", "--joined")
+    run(spark, "log-correlation", b + "/logs", b + "/o/corr")
+    run(spark, "load-logs", b + "/logs", b + "/o/requests")
+    run(spark, "stored-log-correlation", b + "/o/requests", b + "/o/corr2")
+    run(spark, "denormalize-orders", b + "/orders", b + "/o/denorm")
+    run(spark, "order-lookup", b + "/orders", b + "/o/lookup", "--keys", "1,2,3")
+    run(spark, "order-lookup-denorm", b + "/o/denorm", b + "/o/lookup2", "--keys", "1,2,3")
+    assert sorted(glob.glob(b + "/o/split/polarity=*")) == [b + "/o/split/polarity=negative",
+                                                            b + "/o/split/polarity=positive"]
+    assert glob.glob(b + "/o/etl/*.json.gz")
+    c1 = spark.read.json(b + "/o/corr").first()
+    c2 = spark.read.json(b + "/o/corr2").first()
+    assert c1["n"] == c2["n"] and abs(c1["r"] - c2["r"]) < 1e-12
+    l1 = spark.read.text(b + "/o/lookup").collect()
+    l2 = spark.read.text(b + "/o/lookup2").collect()
+    assert l1 == l2 and all(r["value"].startswith("Order #") for r in l1)
+    assert spark.read.json(b + "/o/top").count() > 0
+
+
+def test_stream_and_model_jobs_wiring(spark, raw_files):
+    """Wiring only (few iterations); model quality is checked elsewhere."""
+    b = raw_files
+    run(spark, "stream-regression", b + "/messages", b + "/o/updates", "--format", "parquet",
+        "--checkpoint", b + "/o/ck", "--timeout", "20")
+    assert latest(spark, b + "/o/updates", []).first()["n"] > 0
+    run(spark, "colour-lab-model", b + "/colours", b + "/o/colour", "--max-iter", "5")
+    run(spark, "tmax-train", b + "/highs", b + "/o/tmax", "--max-iter", "3")
+    run(spark, "tmax-forecast", b + "/highs", b + "/o/fc", "--model", b + "/o/tmax")
+    assert spark.read.json(b + "/o/fc").count() > 0
