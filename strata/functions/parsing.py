@@ -58,3 +58,12 @@ def wall_clock(text: Column | str, fmt: str = LOG_TIME_FORMAT) -> Column:
     return F.when(
         F.try_to_timestamp(t, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(t, F.lit(fmt))
     )
+
+
+def require(usable: Column | str, what: str) -> Column:
+    """A condition that is true for usable rows and fails the job on the first other.
+
+    Used by the parsers' ``strict`` mode: ``df.where(require("_usable", "log line"))``.
+    """
+    u = F.col(usable) if isinstance(usable, str) else usable
+    return F.assert_true(u, F.lit(f"unusable {what}")).isNull()

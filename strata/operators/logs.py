@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.parsing import LOG_LINE_PATTERN, wall_clock
+from strata.functions.parsing import LOG_LINE_PATTERN, require, wall_clock
 
 _EXACT = "decimal(38,0)"
 
@@ -14,7 +14,7 @@ def _matched(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_ok", F.coalesce(F.col("value").rlike(LOG_LINE_PATTERN), F.lit(False)))
 
 
-def parse_access_logs(lines: DataFrame) -> DataFrame:
+def parse_access_logs(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``(host, datetime, path, bytes)`` for every line in Common Log Format.
 
     Lines that do not match the whole pattern (bytes ``-``, a lower-case method, an
@@ -25,10 +25,14 @@ def parse_access_logs(lines: DataFrame) -> DataFrame:
     The pattern is matched once per line. A matching line is exactly ten fields
     separated by single spaces (host, ``-``, ``-``, ``[time``, ``zone]``, ``"METHOD``,
     path, ``HTTP/d.d"``, status, bytes), so the fields are then taken by position from
-    a plain split instead of one regular-expression pass per field.
+    a plain split instead of one regular-expression pass per field. With ``strict`` a
+    line that does not match fails the job instead.
     """
     f = F.split(F.col("value"), " ")
-    return (_matched(lines).where("_ok")
+    matched = _matched(lines)
+    if strict:
+        matched = matched.where(require("_ok", "log line"))
+    return (matched.where("_ok")
             .select(F.get(f, 0).alias("host"),
                     wall_clock(F.substring(F.get(f, 3), 2, 64)).alias("datetime"),
                     F.get(f, 6).alias("path"),

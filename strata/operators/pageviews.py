@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.parsing import strict_long
+from strata.functions.parsing import require, strict_long
 from strata.session import fits_broadcast
 
 HOUR_PREFIX = "pagecounts-"
@@ -32,14 +32,17 @@ def _fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_pagecounts(lines: DataFrame) -> DataFrame:
+def parse_pagecounts(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``(hour, language, title, views, bytes)`` from ``(file_name, value)`` lines.
 
     ``value`` is split at runs of spaces, with no quoting. A line counts when it has
     three or four fields and the third is a 64-bit integer; ``bytes`` is null when absent
-    or not an integer.
+    or not an integer. With ``strict`` an unusable line fails the job instead.
     """
-    return (_fields(lines).where(F.col("_usable"))
+    fields = _fields(lines)
+    if strict:
+        fields = fields.where(require("_usable", "page-count line"))
+    return (fields.where(F.col("_usable"))
             .select(hour_from_file_name().alias("hour"), "language", "title", "views", "bytes"))
 
 

@@ -348,3 +348,16 @@ def test_named_entry_points(spark, tmp_out):
     assert graph.bfs_snapshots(edges, 1).count() == 8
     c = comments.parse_comments(lines(spark, COMMENT_LINES))
     assert comments.split_comments(c).count() == 5
+
+
+def test_strict_parsers_fail_on_unusable_lines(spark):
+    good_logs = lines(spark, LOG_LINES[:6])
+    assert logs.parse_access_logs(good_logs, strict=True).count() == 6
+    with pytest.raises(Exception):
+        logs.parse_access_logs(lines(spark, LOG_LINES), strict=True).count()
+    with pytest.raises(Exception):
+        comments.parse_comments(lines(spark, COMMENT_LINES), strict=True).count()
+    assert comments.parse_comments(lines(spark, COMMENT_LINES[:6]), strict=True).count() == 6
+    pages = spark.createDataFrame(PAGE_LINES, "file_name string, value string")
+    with pytest.raises(Exception):
+        pageviews.parse_pagecounts(pages, strict=True).count()
