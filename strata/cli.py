@@ -126,7 +126,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
                                        **options)
         agg = stream_jobs.running_regression(stream_jobs.parse_xy(msgs))
         run_update_stream(agg, args.output, args.checkpoint, timeout=args.timeout,
-                          available_now=False)
+                          available_now=False, keys=[])
     elif job in ("colour-rgb-model", "colour-lab-model"):
         colours = _read(spark, args.input, args.input_format, COLOUR_SCHEMA)
         f1 = model_jobs.colour_model_f1(colours, lab=job == "colour-lab-model",

@@ -73,7 +73,7 @@ def parse_xy_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run(spark: SparkSession, agg: DataFrame, name: str, keys: list[str],
          timeout: float | None = None) -> DataFrame:
     out = scratch_path(spark, name)
-    run_update_stream(agg, out, out + "-checkpoint", timeout=timeout)
+    run_update_stream(agg, out, out + "-checkpoint", timeout=timeout, keys=keys)
     return latest(spark, out, keys)
 
 

@@ -1,9 +1,12 @@
 """Running aggregates kept up to date by Structured Streaming.
 
-The aggregation runs in ``update`` output mode; after each micro-batch the rows whose
-aggregate changed are written, tagged with the batch id, to ``<out>/epoch=<id>``. A
-replayed batch (after a restart from the checkpoint) overwrites its own folder, so the
-log never double counts, and the current result is the latest row per key.
+The aggregation runs in ``update`` output mode. After each micro-batch the rows whose
+aggregate changed are written, tagged with the batch id, to ``<out>/log/epoch=<id>``;
+every ``snapshot_every`` batches the current result is also written, once, to
+``<out>/snapshots/epoch=<id>``. The current result is the latest row per key among the
+newest snapshot and the log entries after it, so reading it never scans the whole log.
+A replayed batch (after a restart from the checkpoint) overwrites its own folders, so
+nothing is double counted.
 """
 
 from __future__ import annotations
@@ -13,26 +16,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "epoch"
+LOG = "log"
+SNAPSHOTS = "snapshots"
+SNAPSHOT_EVERY = 100
 
 
-def _batch_writer(out_dir: str):
+def _batch_writer(out_dir: str, keys: list[str] | None, snapshot_every: int | None):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{EPOCH}={epoch_id}")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/{LOG}/{EPOCH}={epoch_id}")
+        if keys is not None and snapshot_every and epoch_id > 0 and epoch_id % snapshot_every == 0:
+            current = latest(batch.sparkSession, out_dir, keys)
+            current.write.mode("overwrite").parquet(f"{out_dir}/{SNAPSHOTS}/{EPOCH}={epoch_id}")
     return write
 
 
 def start_update_stream(agg: DataFrame, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None,
+                        keys: list[str] | None = None,
+                        snapshot_every: int | None = SNAPSHOT_EVERY) -> StreamingQuery:
     """Start the streaming aggregate ``agg`` writing its updates under ``out_dir``.
 
     ``available_now`` processes what is there and stops; otherwise micro-batches run
-    every ``processing_time`` (or as fast as possible) until stopped. An empty batch
-    ``-1`` fixes the log's schema, so ``latest`` works before any input arrived.
+    every ``processing_time`` (or as fast as possible) until stopped. ``keys`` (the
+    aggregate's grouping columns, ``[]`` for a global aggregate) enables snapshots every
+    ``snapshot_every`` batches. Empty entries for batch ``-1`` fix the schemas, so
+    ``latest`` works before any input arrived.
     """
     spark = agg.sparkSession
-    spark.createDataFrame([], agg.schema).write.mode("overwrite").parquet(f"{out_dir}/{EPOCH}=-1")
-    w = (agg.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
+    empty = spark.createDataFrame([], agg.schema)
+    for part in (LOG, SNAPSHOTS):
+        empty.write.mode("overwrite").parquet(f"{out_dir}/{part}/{EPOCH}=-1")
+    w = (agg.writeStream.outputMode("update")
+         .foreachBatch(_batch_writer(out_dir, keys, snapshot_every))
          .option("checkpointLocation", checkpoint_dir))
     if available_now:
         w = w.trigger(availableNow=True)
@@ -43,9 +58,11 @@ def start_update_stream(agg: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def run_update_stream(agg: DataFrame, out_dir: str, checkpoint_dir: str,
                       timeout: float | None = None, available_now: bool = True,
-                      processing_time: str | None = None) -> None:
+                      processing_time: str | None = None, keys: list[str] | None = None,
+                      snapshot_every: int | None = SNAPSHOT_EVERY) -> None:
     """Run ``start_update_stream`` until it ends, or for at most ``timeout`` seconds."""
-    q = start_update_stream(agg, out_dir, checkpoint_dir, available_now, processing_time)
+    q = start_update_stream(agg, out_dir, checkpoint_dir, available_now, processing_time,
+                            keys, snapshot_every)
     try:
         if timeout is None:
             q.awaitTermination()
@@ -58,7 +75,8 @@ def run_update_stream(agg: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def write_updates(agg: DataFrame, checkpoint_dir: str, sink: str = "console",
-                  out_dir: str | None = None, timeout: float | None = 600) -> None:
+                  out_dir: str | None = None, timeout: float | None = 600,
+                  keys: list[str] | None = None) -> None:
     """Emit the revised result after each micro-batch for at most ``timeout`` seconds.
 
     ``sink='console'`` prints the updated rows; ``sink='log'`` keeps them in the
@@ -67,7 +85,8 @@ def write_updates(agg: DataFrame, checkpoint_dir: str, sink: str = "console",
     if sink == "log":
         if out_dir is None:
             raise ValueError("the update log needs out_dir")
-        run_update_stream(agg, out_dir, checkpoint_dir, timeout=timeout, available_now=False)
+        run_update_stream(agg, out_dir, checkpoint_dir, timeout=timeout, available_now=False,
+                          keys=keys)
         return
     q = (agg.writeStream.outputMode("update").format(sink)
          .option("checkpointLocation", checkpoint_dir).start())
@@ -83,14 +102,19 @@ def write_updates(agg: DataFrame, checkpoint_dir: str, sink: str = "console",
 def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The current result: per key, the row written by the latest micro-batch.
 
-    ``max_by`` over the batch id is a partial aggregate, so compacting the log is one
-    shuffle of at most one row per key and task. Without keys (a global aggregate)
-    the latest row wins.
+    Reads the newest snapshot and only the log entries after it (the batch id is a
+    partition column, so older log folders are pruned). ``max_by`` over the batch id is
+    a partial aggregate: one shuffle of at most one row per key and task. Without keys
+    (a global aggregate) the latest row wins.
     """
-    log = spark.read.parquet(out_dir)
-    values = [c for c in log.columns if c not in keys and c != EPOCH]
+    snaps = spark.read.parquet(f"{out_dir}/{SNAPSHOTS}")
+    newest = snaps.agg(F.max(EPOCH)).first()[0]
+    newest = -1 if newest is None else newest
+    log = spark.read.parquet(f"{out_dir}/{LOG}").where(F.col(EPOCH) > newest)
+    rows = log.unionByName(snaps.where(F.col(EPOCH) == newest))
+    values = [c for c in rows.columns if c not in keys and c != EPOCH]
     if keys:
-        best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_v"))
+        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_v"))
     else:
-        best = log.agg(F.max_by(F.struct(*values), EPOCH).alias("_v"))
+        best = rows.agg(F.max_by(F.struct(*values), EPOCH).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

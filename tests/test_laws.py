@@ -268,11 +268,27 @@ def test_keyed_stream_over_several_micro_batches(spark, small_dir, tmp_out):
                                      max_files_per_trigger=1)
     out, ck = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ck")
     run_update_stream(jobs.stream_word_count(lines_stream), out, ck)
-    epochs = {r["epoch"] for r in spark.read.parquet(out).select("epoch").distinct().collect()}
+    log = spark.read.parquet(os.path.join(out, "log"))
+    epochs = {r["epoch"] for r in log.select("epoch").distinct().collect()}
     assert len(epochs - {-1}) == 3
     assert rows(latest(spark, out, ["word"])) == rows(text.word_count(src))
 
 
+def test_snapshots_bound_the_log_read(spark, small_dir, tmp_out):
+    from strata.sources.streams import read_table_stream
+    src = read_table(spark, small_dir, "text_lines")
+    folder = os.path.join(tmp_out, "tables")
+    src.repartition(5).write.parquet(os.path.join(folder, "text_lines.parquet"))
+    lines_stream = read_table_stream(spark, folder, "text_lines", src.schema,
+                                     max_files_per_trigger=1)
+    out, ck = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ck")
+    run_update_stream(jobs.stream_word_count(lines_stream), out, ck, keys=["word"],
+                      snapshot_every=2)
+    snaps = spark.read.parquet(os.path.join(out, "snapshots"))
+    assert {r["epoch"] for r in snaps.select("epoch").distinct().collect()} == {2, 4}
+    assert rows(latest(spark, out, ["word"])) == rows(text.word_count(src))
+
+
 def test_denormalized_lookup_pushes_keys(spark, small_dir, tmp_out):
     o, li, p = order_jobs.tables(spark, small_dir)
     tables.write_keyed_table(orders.denormalize_orders(o, li, p), tmp_out + "/d", ["orderkey"])
