@@ -361,3 +361,26 @@ def test_strict_parsers_fail_on_unusable_lines(spark):
     pages = spark.createDataFrame(PAGE_LINES, "file_name string, value string")
     with pytest.raises(Exception):
         pageviews.parse_pagecounts(pages, strict=True).count()
+
+
+def test_tokenizer_matches_a_plain_python_tokenizer(spark):
+    """Random lines over letters, digits, accents, ASCII punctuation, every kind of space
+    and non-ASCII punctuation, against a per-line Python tokenizer."""
+    import random
+    import re
+    import string
+    rng = random.Random(7)
+    alphabet = (list("abcXYZ019éÉßçİ«»¿—") + list(string.punctuation)
+                + [" ", "\t", "\n", "\r", "\x0b", "\x0c", "\x1c", "\x1d", "\x1e", "\x1f",
+                   "\x85", "\xa0", " ", " ", " ", " ", " ",
+                   " ", "　", "​"])
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40)))
+             for _ in range(400)]
+    sep = re.compile("[" + re.escape(string.punctuation) + r"\s\x1c-\x1f]+")
+    want = {}
+    for t in texts:
+        for w in sep.split(t.lower()):
+            if w:
+                want[w] = want.get(w, 0) + 1
+    got = {r["word"]: r["count"] for r in text.word_count(lines(spark, texts)).collect()}
+    assert got == want
