@@ -28,6 +28,8 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Distinct pieces a task remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Pieces given to the tokenizer at once; its results take far more memory than the ids.
+TOGETHER = 10_000
 
 
 @lru_cache
@@ -111,8 +113,9 @@ class PieceEncoder:
             ends.append(len(pieces))
         if len(self.codes) > REMEMBERED:
             self.forget()
-        if new := list(set(pieces).difference(self.codes)):
-            self.learn(new)
+        new = list(set(pieces).difference(self.codes))
+        for k in range(0, len(new), TOGETHER):
+            self.learn(new[k:k + TOGETHER])
         code = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
         sizes, starts = self.sizes[code], self.starts[code]
         tokens = np.concatenate([[0], np.cumsum(sizes)])[ends]
