@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import LOG_LINE_PATTERN, require, wall_clock
+from strata.session import checkpointed
 
 _EXACT = "decimal(38,0)"
 
@@ -74,33 +75,38 @@ def moment_sums(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def correlation_from_sums(sums: DataFrame) -> DataFrame:
-    """Add ``r`` and ``r2`` to a ``moment_sums`` row.
+def host_hourly_traffic(requests: DataFrame) -> DataFrame:
+    """``(host, hour, requests, total_bytes)``; lines without a real time have a null hour."""
+    past = F.make_dt_interval(mins=F.minute("datetime"), secs=F.second("datetime").cast("decimal(18,6)"))
+    return requests.groupBy("host", (F.col("datetime") - past).alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
 
-    r = (n*sum_xy - sum_x*sum_y) / (sqrt(n*sum_x2 - sum_x^2) * sqrt(n*sum_y2 - sum_y^2)).
-    The three differences are exact integers computed in decimal; if one would not fit
-    38 digits it is computed in double precision instead. r is null with fewer than two
-    hosts or a constant measure.
-    """
-    n, sx, sy = F.col("n").cast(_EXACT), F.col("sum_x"), F.col("sum_y")
 
-    def diff(a, b, c, d):
-        exact = F.try_subtract(F.try_multiply(a, b), F.try_multiply(c, d)).cast("double")
-        approx = (a.cast("double") * b.cast("double")) - (c.cast("double") * d.cast("double"))
-        return F.coalesce(exact, approx)
+def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
+    """One row ``(r, r2)``: Pearson correlation of two whole-number columns.
 
-    cov = diff(n, F.col("sum_xy"), sx, sy)
-    vx = diff(n, F.col("sum_x2"), sx, sx)
-    vy = diff(n, F.col("sum_y2"), sy, sy)
-    r = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), cov / (F.sqrt(vx) * F.sqrt(vy)))
-    return sums.select("*", r.alias("r")).withColumn("r2", F.col("r") * F.col("r"))
+    Both are first reduced by their rounded means, exactly, so that large values that differ
+    little keep all their digits. r is null with fewer than two rows or a constant column.
+    """
+    means = df.agg(*[F.round(F.avg(F.col(c).cast(_EXACT))).cast(_EXACT) for c in (x, y)]).first()
+    dx, dy = ((F.col(c).cast(_EXACT) - F.lit(m).cast(_EXACT)).cast("double")
+              for c, m in zip((x, y), means))
+    sums = df.agg(F.count(F.lit(1)).alias("n"), F.sum(dx).alias("x"), F.sum(dy).alias("y"),
+                  F.sum(dx * dx).alias("xx"), F.sum(dy * dy).alias("yy"), F.sum(dx * dy).alias("xy"),
+                  ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varied"))
+    r = F.expr("(n * xy - x * y) / (sqrt(n * xx - x * x) * sqrt(n * yy - y * y))")
+    return sums.select(F.when(F.col("varied"), r).alias("r")).withColumn("r2", F.col("r") * F.col("r"))
 
 
 def traffic_correlation(requests: DataFrame, with_sums: bool = False) -> DataFrame:
     """One row ``(r, r2)``: correlation over hosts of request count and bytes served.
 
-    ``with_sums`` keeps ``n`` and the five sums alongside ``r`` and ``r2``.
+    ``with_sums`` puts ``n`` and the five exact sums before ``r`` and ``r2``.
     """
-    sums = moment_sums(host_traffic(requests), "requests", "total_bytes")
-    out = correlation_from_sums(sums)
-    return out if with_sums else out.select("r", "r2")
+    traffic = checkpointed(host_traffic(requests))
+    found = correlation(traffic, "requests", "total_bytes")
+    if not with_sums:
+        return found
+    r, r2 = found.first()
+    return moment_sums(traffic, "requests", "total_bytes").select(
+        "*", F.lit(r).cast("double").alias("r"), F.lit(r2).cast("double").alias("r2"))

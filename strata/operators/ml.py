@@ -250,13 +250,13 @@ def forecast_next_day(model: PipelineModel, highs: DataFrame) -> DataFrame:
 def next_day_inputs(highs: DataFrame) -> DataFrame:
     """Per station: the day after its latest reading and that reading as yesterday's high.
 
-    ``max_by`` per station is a partial aggregate; stations need latitude, longitude
-    and elevation.
+    The latest reading counts even if it lacks coordinates, which are the station's own;
+    stations without latitude, longitude or elevation give no row.
     """
-    rows = complete_rows(highs, ["latitude", "longitude", "elevation"])
-    last = rows.groupBy("station").agg(
-        F.max_by(F.struct("latitude", "longitude", "elevation", "tmax"), "date").alias("_l"),
-        F.max("date").alias("_last"))
+    place = ["latitude", "longitude", "elevation"]
+    last = highs.groupBy("station").agg(
+        F.struct(*[F.max(c).alias(c) for c in place], F.max_by("tmax", "date").alias("tmax")).alias("_l"),
+        F.max("date").alias("_last")).dropna(subset=[f"_l.{c}" for c in place])
     nxt = F.date_add("_last", 1)
     return last.select("station", nxt.alias("date"),
                        F.col("_l.latitude").alias("latitude"),

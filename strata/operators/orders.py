@@ -17,19 +17,10 @@ ORDER_COLUMNS = ["orderkey", "custkey", "orderstatus", "totalprice", "orderdate"
                  "order_priority", "clerk", "ship_priority", "comment"]
 
 
-# Key lists up to this long become an ``IN`` filter pushed into the scans; longer lists
-# are joined as a broadcast key table (their size is known: they come from the caller).
-MAX_IN_LIST = 1000
-
-
 def _keys_filter(df: DataFrame, keys: list[int] | None) -> DataFrame:
     if keys is None:
         return df
-    keys = list(dict.fromkeys(int(k) for k in keys))
-    if len(keys) <= MAX_IN_LIST:
-        return df.where(F.col("orderkey").isin(keys))
-    table = df.sparkSession.createDataFrame([(k,) for k in keys], "orderkey bigint")
-    return df.join(F.broadcast(table), "orderkey", "left_semi")
+    return df.where(F.col("orderkey").isin(list(dict.fromkeys(int(k) for k in keys))))
 
 
 def part_names_by_order(lines: DataFrame, parts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import require, strict_long
-from strata.session import fits_broadcast
+from strata.session import broadcast_within, checkpointed
 
 HOUR_PREFIX = "pagecounts-"
 
@@ -86,23 +86,18 @@ def top_pages_joined(articles: DataFrame) -> DataFrame:
                  F.array_join(F.array_sort(F.collect_list("title")), " ,").alias("titles")))
 
 
-# Hours up to this many (one small row each) may be broadcast in the join-back plan.
-MAX_BROADCAST_HOURS = 1_000_000
-
-
-def top_pages_join_back(articles: DataFrame, strategy: str = "broadcast",
-                        max_hours: int = MAX_BROADCAST_HOURS) -> DataFrame:
+def top_pages_join_back(articles: DataFrame, strategy: str = "broadcast") -> DataFrame:
     """``top_pages`` computed as per-hour maxima joined back to the article rows.
 
-    ``strategy='broadcast'`` ships the maxima (one row per hour, counted first and
-    broadcast only within ``max_hours``) to every task; ``'merge'`` forces a sort-merge
+    ``strategy='broadcast'`` ships the maxima (one row per hour, computed once and
+    refused if too large) to every task; ``'merge'`` forces a sort-merge
     join that shuffles the articles. Both read the articles twice, which is why
     ``top_pages`` ranks in one pass instead; they exist to compare join strategies.
     """
     maxes = hourly_max_views(articles).withColumnRenamed("hour", "_hour")
-    if strategy == "broadcast" and fits_broadcast(maxes, max_hours):
-        right = F.broadcast(maxes)
-    elif strategy in ("broadcast", "merge"):
+    if strategy == "broadcast":
+        right = broadcast_within(checkpointed(maxes))
+    elif strategy == "merge":
         right = maxes.hint("merge")
     else:
         raise ValueError(f"unknown join strategy {strategy}")

@@ -48,6 +48,10 @@ ACCESS_LINE_REJECTS_SQL = (
 HOST_TRAFFIC_SQL = REQUESTS_CTE + (
     "SELECT host, requests, CAST(total_bytes AS BIGINT) AS total_bytes FROM traffic")
 
+HOST_HOURLY_TRAFFIC_SQL = REQUESTS_CTE + (
+    "SELECT host, date_trunc('hour', datetime) AS hour, count(*) AS requests, "
+    "CAST(sum(bytes) AS BIGINT) AS total_bytes FROM requests GROUP BY ALL")
+
 MOMENT_SUMS_SQL = REQUESTS_CTE + "SELECT * FROM sums"
 
 LOG_CORRELATION_SQL = REQUESTS_CTE + "SELECT r, r * r AS r2 FROM corr"
@@ -74,6 +78,11 @@ def host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_traffic(ops.parse_access_logs(_lines(spark, data_dir)))
 
 
+def host_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per host and hour."""
+    return ops.host_hourly_traffic(ops.parse_access_logs(_lines(spark, data_dir)))
+
+
 def moment_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     traffic = ops.host_traffic(ops.parse_access_logs(_lines(spark, data_dir)))
     return ops.moment_sums(traffic, "requests", "total_bytes")

@@ -89,7 +89,7 @@ def denormalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_parts_lookup(spark: SparkSession, data_dir: str,
                        keys: list[int] | None = None) -> DataFrame:
-    return ops.order_parts(*tables(spark, data_dir), keys=keys or LOOKUP_KEYS)
+    return ops.order_parts(*tables(spark, data_dir), keys=LOOKUP_KEYS if keys is None else keys)
 
 
 def order_parts_lookup_denorm(spark: SparkSession, data_dir: str,
@@ -97,7 +97,8 @@ def order_parts_lookup_denorm(spark: SparkSession, data_dir: str,
     """Build the denormalized table, then answer the lookup from it alone."""
     path = scratch_path(spark, "orders-denormalized")
     store_denormalized(spark, data_dir, path)
-    return ops.lookup_denormalized(read_keyed_table(spark, path), keys or LOOKUP_KEYS)
+    return ops.lookup_denormalized(read_keyed_table(spark, path),
+                                   LOOKUP_KEYS if keys is None else keys)
 
 
 def order_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,4 +49,4 @@ def rebalance_text_files(spark: SparkSession, data_dir: str, n: int = 8) -> Data
     """Rewrite all lines as ``n`` even text files; returns a scan of the written files."""
     out = scratch_path(spark, "rebalanced-text")
     rebalance_files(_lines(spark, data_dir), out, n)
-    return spark.read.text(out)
+    return spark.read.text(out, lineSep="\n")  # a carriage return is part of its line

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,14 +39,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Count ``df`` and say whether it is small enough to ship to every task.
+# Text bytes that an explicit broadcast may ship to every task.
+BROADCAST_BYTES = 512 << 20
 
-    The count is an action over ``df``; callers use it on small, already aggregated
-    frames (one row per community, per hour, ...) before deciding to broadcast, and fall
-    back to a shuffle join beyond the bound.
+
+def broadcast_within(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast, after measuring it; beyond ``max_bytes`` it is refused.
+
+    The size is that of the rows as JSON text, summed up in the tasks. ``df`` is read twice,
+    so pass a checkpointed or stored frame.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"{size} bytes are too many to broadcast (at most {max_bytes}); "
+                         "use the variant that shuffles")
+    return F.broadcast(df)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -347,7 +347,7 @@ def test_named_entry_points(spark, tmp_out):
     edges = graph.adjacency_to_edges(lines(spark, ["1: 2", "2: 3"]))
     assert graph.bfs_snapshots(edges, 1).count() == 8
     c = comments.parse_comments(lines(spark, COMMENT_LINES))
-    assert comments.split_comments(c).count() == 5
+    assert comments.split_by_sign(c).count() == 5
 
 
 def test_strict_parsers_fail_on_unusable_lines(spark):

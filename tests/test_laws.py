@@ -56,8 +56,8 @@ def test_lookup_keys_reach_the_scans(spark, small_dir):
 def test_broadcast_and_shuffle_relative_scores_agree(spark, small_dir):
     c = comments.parse_comments(read_table(spark, small_dir, "comment_lines"))
     assert rows(comments.relative_score(c)) == rows(comments.relative_score_broadcast(c))
-    forced = comments.relative_score_broadcast(c, max_communities=1)
-    assert rows(forced) == rows(comments.relative_score(c))
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        comments.relative_score_broadcast(c, max_bytes=1)
 
 
 def test_relative_score_top_is_a_prefix(spark, small_dir):
