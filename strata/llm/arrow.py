@@ -28,11 +28,11 @@ def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iter
 
 def add_columns(df: DataFrame, column: str, fields: str,
                 start: Callable[[], Callable[[pa.Array], list[pa.Array]]],
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, limit: int = SLICE_BYTES) -> DataFrame:
     """``df`` with the columns declared in ``fields`` (DDL), computed from ``column``.
 
     ``start`` runs once per task and returns the function that turns an array of values
-    into one array per field. ``keep`` names the input columns to return (default: all);
+    into one array per field; ``limit`` bounds the bytes it gets at once. ``keep`` names the input columns to return (default: all);
     those named like a new field are replaced.
     """
     new = StructType.fromDDL(fields)
@@ -43,7 +43,7 @@ def add_columns(df: DataFrame, column: str, fields: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in slices(batch, read.index(column)):
+            for part in slices(batch, read.index(column), limit):
                 made = compute(part.column(read.index(column)))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:len(kept)], *made], names=schema.names)

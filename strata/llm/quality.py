@@ -26,6 +26,10 @@ from strata.session import checkpointed, read_table
 BUCKETS = 1 << 16
 WINDOW = 5
 KEEP_FROM = 0.5
+#: Bytes of text whose n-grams are in memory at once; they take about 100 times as much.
+SLICE_BYTES = 256 << 10
+#: Parts of the bounded training sample; each sends a gradient of all weights a step.
+PARTS = 4
 SYMBOLS = b"#*$%&|<>"
 BASE_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -135,8 +139,8 @@ def train_quality_model(labelled: DataFrame, text: str = "text", quality: str =
         .where(drawn * count < rows).select(text, F.col(quality).cast("double").alias("label"), "fold")
     vector = F.udf(lambda i, v: Vectors.sparse(2 * BUCKETS, i, v), VectorUDT())
     rows_ = checkpointed(add_columns(sample, text, "i array<int>, v array<double>",
-                                     lambda: _features, ["label", "fold"])
-                         .select("label", "fold", vector("i", "v").alias("features")))
+                                     lambda: _features, ["label", "fold"], SLICE_BYTES)
+                         .select("label", "fold", vector("i", "v").alias("features"))).coalesce(PARTS)
     fit, rest = rows_.where("fold > 0"), rows_.where("fold = 0")
     if min(x.select("label").distinct().count() for x in (fit, rest)) < 2:
         return QualityModel(np.zeros(2 * BUCKETS), 0.0, np.inf)
@@ -175,7 +179,7 @@ def judge_quality(df: DataFrame, model: QualityModel, text: str = "text",
 
         return judge
 
-    scored = add_columns(df, text, BASE_FIELDS + ", quality_score double", start, keep)
+    scored = add_columns(df, text, BASE_FIELDS + ", quality_score double", start, keep, SLICE_BYTES)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return scored.withColumn("base_failed", failed) \
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= KEEP_FROM))
