@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,16 +139,18 @@ def train_quality_model(labelled: DataFrame, text: str = "text", quality: str =
     sample = labelled.withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), F.col(key)), F.lit(4))) \
         .where(drawn * count < rows).select(text, F.col(quality).cast("double").alias("label"), "fold")
     vector = F.udf(lambda i, v: Vectors.sparse(2 * BUCKETS, i, v), VectorUDT())
-    rows_ = checkpointed(add_columns(sample, text, "i array<int>, v array<double>",
-                                     lambda: _features, ["label", "fold"], SLICE_BYTES)
-                         .select("label", "fold", vector("i", "v").alias("features"))).coalesce(PARTS)
-    fit, rest = rows_.where("fold > 0"), rows_.where("fold = 0")
+    # The vectors are made after the checkpoint, so no task has two Python workers at once;
+    # the regression keeps its own copy of the rows, so they are not cached here.
+    shares = checkpointed(add_columns(sample, text, "i array<int>, v array<double>",
+                                      lambda: _features, ["label", "fold"], SLICE_BYTES))
+    vectors = shares.coalesce(PARTS).select("label", "fold", vector("i", "v").alias("features"))
+    fit, rest = vectors.where("fold > 0"), vectors.where("fold = 0")
     if min(x.select("label").distinct().count() for x in (fit, rest)) < 2:
         return QualityModel(np.zeros(2 * BUCKETS), 0.0, np.inf)
-    model = LogisticRegression(regParam=1e-5, standardization=False, maxIter=60).fit(fit.cache())
-    margin = F.udf(lambda v: Vectors.dense(v[1]), VectorUDT())
-    scored = model.transform(rest).select("label", margin("rawPrediction").alias("features"))
-    scale = LogisticRegression(regParam=1e-3).fit(scored.cache())
+    model = LogisticRegression(regParam=1e-5, standardization=False, maxIter=60).fit(fit)
+    margin = array_to_vector(F.array(vector_to_array("rawPrediction")[1]))
+    scored = model.transform(rest).select("label", margin.alias("features"))
+    scale = LogisticRegression(regParam=1e-3).fit(scored)
     slope = float(scale.coefficients[0])
     return QualityModel(model.coefficients.toArray(), slope,
                         slope * model.intercept + scale.intercept)
