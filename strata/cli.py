@@ -20,7 +20,7 @@ from strata.plans import models as model_jobs
 from strata.sources import files, tables
 from strata.sources.streams import MESSAGE_SCHEMA, read_message_stream
 from strata.streaming import jobs as stream_jobs
-from strata.streaming.updates import run_update_stream
+from strata.streaming.updates import write_updates
 
 DAILY_HIGHS_SCHEMA = ("station string, date date, latitude double, longitude double, "
                       "elevation double, tmax double")
@@ -40,12 +40,24 @@ def _order_tables(spark: SparkSession, folder: str):
                  for t in ("order_headers", "order_lines", "part_catalog"))
 
 
+def _store(args: argparse.Namespace) -> dict[str, str]:
+    """Format and options of the keyed table that a job reads or writes."""
+    return {"format": getattr(args, "table_format", "parquet"),
+            **dict(o.split("=", 1) for o in getattr(args, "table_option", []))}
+
+
+def _place(path: str) -> str | None:
+    """``-`` stands for a table that is named by options alone."""
+    return None if path == "-" else path
+
+
 def _keys(text_keys: str) -> list[int]:
     return [int(k) for k in text_keys.split(",") if k.strip()]
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
     job = args.job
+    store = _store(args)
     if job == "word-count":
         counts = text.word_count(files.read_text(spark, args.input))
         files.write_text(counts.select(F.concat_ws(" ", "word", F.col("count").cast("string"))
@@ -85,24 +97,24 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             files.write_json(pageviews.top_pages(arts).orderBy("hour", "title"), args.output)
     elif job == "log-correlation":
         req = logs.parse_access_logs(files.read_text(spark, args.input))
-        row = logs.traffic_correlation(req, with_sums=True)
-        row.write.mode("overwrite").json(args.output)
-        print(row.first().asDict())
+        _write_row(logs.traffic_correlation(req, with_sums=True), args.output)
     elif job == "load-logs":
-        log_jobs.store_requests(files.read_text(spark, args.input), args.output)
+        log_jobs.store_requests(files.read_text(spark, args.input), _place(args.output), **store)
     elif job == "stored-log-correlation":
-        stored = tables.read_keyed_table(spark, args.input, columns=["host", "bytes"])
-        row = logs.traffic_correlation(stored, with_sums=True)
-        row.write.mode("overwrite").json(args.output)
-        print(row.first().asDict())
+        stored = tables.read_keyed_table(spark, _place(args.input), columns=["host", "bytes"],
+                                         **store)
+        _write_row(logs.traffic_correlation(stored, with_sums=True), args.output)
     elif job == "denormalize-orders":
         den = orders.denormalize_orders(*_order_tables(spark, args.input))
-        tables.write_keyed_table(den, args.output, ["orderkey"])
+        if args.append:
+            tables.append_by_key(den, _place(args.output), ["orderkey"], **store)
+        else:
+            tables.write_keyed_table(den, _place(args.output), ["orderkey"], **store)
     elif job == "order-lookup":
         found = orders.order_parts(*_order_tables(spark, args.input), keys=_keys(args.keys))
         _report(found, args.output)
     elif job == "order-lookup-denorm":
-        den = tables.read_keyed_table(spark, args.input)
+        den = tables.read_keyed_table(spark, _place(args.input), **store)
         _report(orders.lookup_denormalized(den, _keys(args.keys)), args.output)
     elif job == "shortest-path":
         edges = graph.adjacency_to_edges(files.read_text(spark, args.input))
@@ -125,8 +137,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             msgs = read_message_stream(spark, args.format, schema=schema, path=args.input,
                                        **options)
         agg = stream_jobs.running_regression(stream_jobs.parse_xy(msgs))
-        run_update_stream(agg, args.output, args.checkpoint, timeout=args.timeout,
-                          available_now=False, keys=[])
+        write_updates(agg, args.checkpoint, "console" if args.console else "log", args.output,
+                      args.timeout, keys=[])
     elif job in ("colour-rgb-model", "colour-lab-model"):
         colours = _read(spark, args.input, args.input_format, COLOUR_SCHEMA)
         f1 = model_jobs.colour_model_f1(colours, lab=job == "colour-lab-model",
@@ -147,6 +159,12 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         raise SystemExit(f"unknown job {job}")
 
 
+def _write_row(row: DataFrame, output: str) -> None:
+    """Write a one-row result and print what was written."""
+    row.write.mode("overwrite").json(output)
+    print(row.sparkSession.read.schema(row.schema).json(output).first().asDict())
+
+
 def _report(found: DataFrame, output: str) -> None:
     ordered = found.orderBy("orderkey")
     files.write_text(ordered, output, line="line", single_file=True)
@@ -179,11 +197,19 @@ def parser() -> argparse.ArgumentParser:
     job("top-page-per-hour", "most-viewed article per hour").add_argument(
         "--joined", action="store_true")
     job("log-correlation", "requests vs bytes per host from raw logs")
-    job("load-logs", "append parsed requests with fresh ids to a table")
-    job("stored-log-correlation", "requests vs bytes per host from the stored table")
-    job("denormalize-orders", "orders with part names, keyed by order")
-    for name in ("order-lookup", "order-lookup-denorm"):
-        job(name, "report lines for the listed orders").add_argument("--keys", required=True)
+    den = job("denormalize-orders", "orders with part names, keyed by order")
+    den.add_argument("--append", action="store_true",
+                     help="append only, for stores that replace rows by key")
+    job("order-lookup", "report lines for the listed orders").add_argument("--keys", required=True)
+    lookup = job("order-lookup-denorm", "the same from the denormalized table")
+    lookup.add_argument("--keys", required=True)
+    for keyed in (job("load-logs", "append parsed requests with fresh ids to a table"),
+                  job("stored-log-correlation", "requests vs bytes per host from the stored table"),
+                  den, lookup):
+        keyed.add_argument("--table-format", default="parquet",
+                           help="data source of the keyed table; '-' as its path leaves it to options")
+        keyed.add_argument("--table-option", action="append", default=[],
+                           help="option key=value of that data source")
     sp = job("shortest-path", "shortest link path between two nodes")
     sp.add_argument("--source", type=int, required=True)
     sp.add_argument("--target", type=int, required=True)
@@ -195,6 +221,8 @@ def parser() -> argparse.ArgumentParser:
                     help="source option key=value, e.g. subscribe=xy")
     sr.add_argument("--checkpoint", required=True)
     sr.add_argument("--timeout", type=float, default=600)
+    sr.add_argument("--console", action="store_true",
+                    help="print each revised line instead of keeping them under output")
     for name in ("colour-rgb-model", "colour-lab-model", "tmax-train", "tmax-calendar"):
         m = job(name, "fit, save and score a model")
         m.add_argument("--input-format", default="csv", choices=["csv", "parquet"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import logs as ops
 from strata.session import read_table, scratch_path
-from strata.sources.tables import read_keyed_table
+from strata.sources.tables import read_keyed_table, write_keyed_table
 
 # DuckDB (RE2) form of the log-line pattern; regexp_full_match anchors it to the line.
 DUCKDB_LOG_PATTERN = (
@@ -92,16 +92,12 @@ def log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.traffic_correlation(ops.parse_access_logs(_lines(spark, data_dir)))
 
 
-def store_requests(lines: DataFrame, table: str) -> None:
+def store_requests(lines: DataFrame, table: str | None, format: str = "parquet",
+                   **options: str) -> None:
     """Append parsed requests with fresh ids to the table at ``table``, keyed by
-    ``(host, id)`` and sorted by them inside each file."""
-    stored = ops.with_request_ids(ops.parse_access_logs(lines))
-    stored.sortWithinPartitions("host", "id").write.mode("append").parquet(table)
-
-
-def load_access_logs(lines: DataFrame, table: str) -> None:
-    """Parse raw log lines and append them, with fresh ids, to the table at ``table``."""
-    store_requests(lines, table)
+    ``(host, id)``; ``format`` and ``options`` name another store than Parquet files."""
+    write_keyed_table(ops.with_request_ids(ops.parse_access_logs(lines)), table,
+                      ["host", "id"], "append", format, **options)
 
 
 def load_logs(spark: SparkSession, data_dir: str) -> DataFrame:

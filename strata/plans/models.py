@@ -171,25 +171,33 @@ def tmax_model_calendar(spark: SparkSession, data_dir: str, max_iter: int = 100)
     return _fit_scores(spark, data_dir, False, max_iter)
 
 
-def tmax_feature_importance(spark: SparkSession, data_dir: str,
-                            max_iter: int = 100) -> DataFrame:
-    path = scratch_path(spark, "tmax-model")
-    model, _, features = train_tmax(_highs(spark, data_dir), path, True, max_iter)
-    return spark.createDataFrame(ml.feature_importances(model, features),
+def _saved_tmax(spark: SparkSession, data_dir: str, max_iter: int, saved: str | None) -> str:
+    """``saved``, or the path of a model that is trained and saved now."""
+    if saved is None:
+        saved = scratch_path(spark, "tmax-model")
+        train_tmax(_highs(spark, data_dir), saved, True, max_iter)
+    return saved
+
+
+def tmax_feature_importance(spark: SparkSession, data_dir: str, max_iter: int = 100,
+                            saved: str | None = None) -> DataFrame:
+    """How much each feature counts in the model at ``saved`` (default: one trained now)."""
+    model = PipelineModel.load(_saved_tmax(spark, data_dir, max_iter, saved))
+    return spark.createDataFrame(ml.feature_importances(model, ml.TMAX_FEATURES),
                                  "feature string, importance double")
 
 
-def tmax_saved_model_scores(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
-    """Train and save, load the model back from storage and score the validation rows."""
-    path = scratch_path(spark, "tmax-model")
-    _, validation, _ = train_tmax(_highs(spark, data_dir), path, True, max_iter)
+def tmax_saved_model_scores(spark: SparkSession, data_dir: str, max_iter: int = 100,
+                            saved: str | None = None) -> DataFrame:
+    """Score the validation rows with the model at ``saved`` (default: one trained now)."""
+    path = _saved_tmax(spark, data_dir, max_iter, saved)
+    _, validation = ml.split_rows(tmax_rows(_highs(spark, data_dir))[0], ["station", "date"])
     return ml.score_saved_model(path, validation).select("station", "date", "tmax", "prediction")
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
-    """Train and save the model, then load it and forecast the day after each station's
-    latest reading."""
-    path = scratch_path(spark, "tmax-model")
-    highs = _highs(spark, data_dir)
-    train_tmax(highs, path, True, max_iter)
-    return ml.forecast_next_day(PipelineModel.load(path), highs)
+def next_day_forecast(spark: SparkSession, data_dir: str, max_iter: int = 100,
+                      saved: str | None = None) -> DataFrame:
+    """Forecast the day after each station's latest reading with the model at ``saved``
+    (default: one trained now)."""
+    path = _saved_tmax(spark, data_dir, max_iter, saved)
+    return ml.forecast_next_day(PipelineModel.load(path), _highs(spark, data_dir))

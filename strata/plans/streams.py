@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.pageviews import filter_articles, parse_pagecounts, top_pages
 from strata.session import scratch_path, table_path
 from strata.sources.streams import read_message_stream, read_table_stream, table_stream_location
 from strata.streaming import jobs
-from strata.streaming.updates import latest, run_update_stream
+from strata.streaming.updates import latest, run_merged_stream, run_update_stream
 
 # DuckDB: complete (x, y) pairs of the message table.
 XY_CTE = r"""
@@ -100,3 +101,16 @@ def stream_comment_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
                               _schema(spark, data_dir, "comment_lines"))
     return _run(spark, jobs.stream_comment_mean_score(lines), "stream-comment-means",
                 ["subreddit"])
+
+
+def stream_top_page_per_hour(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
+    """Most-viewed English article per hour, ties kept, revised as page-count files arrive.
+
+    Only the leading rows of each hour are carried from one micro-batch to the next, so late
+    lines count like others. ``show`` prints each revision.
+    """
+    lines = read_table_stream(spark, data_dir, "pagecount_lines",
+                              _schema(spark, data_dir, "pagecount_lines"))
+    articles = filter_articles(parse_pagecounts(lines)).select("hour", "title", "views")
+    out = scratch_path(spark, "stream-top-pages")
+    return run_merged_stream(articles, top_pages, out, out + "-checkpoint", show=show)

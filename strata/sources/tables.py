@@ -1,9 +1,9 @@
 """Keyed tables: scan with pushdown, append, and replace-by-key (upsert).
 
 A keyed table here is any DataFrame source (Parquet by default; any connector by
-``format`` and ``options``) whose rows are identified by key columns. Parquet files are
-written sorted by key inside each file, so a lookup by key reads only the row groups
-whose key range can hold it.
+``format`` and ``options``) whose rows are identified by key columns. Files are written
+with a key range each and sorted inside, so a lookup by key opens one file and reads only
+the row groups whose key range can hold it.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import checkpointed
+
 
 class DuplicateKeyError(ValueError):
     """A batch for a keyed table holds the same key more than once."""
@@ -28,13 +30,25 @@ def read_keyed_table(spark: SparkSession, path: str | None = None, format: str =
     return df.select(*columns) if columns else df
 
 
-def write_keyed_table(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite",
+def write_keyed_table(df: DataFrame, path: str | None, keys: list[str], mode: str = "overwrite",
                       format: str = "parquet", **options: str) -> None:
-    """Write ``df`` sorted by ``keys`` inside each file (no extra shuffle)."""
-    (df.sortWithinPartitions(*keys).write.mode(mode).format(format)
+    """Write ``df`` split into key ranges that do not overlap, sorted by ``keys``.
+
+    A connector that finds its table through ``options`` takes no ``path``.
+    """
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).format(format)
        .options(**options).save(path))
 
 
+def append_by_key(batch: DataFrame, path: str | None, keys: list[str], format: str,
+                  **options: str) -> None:
+    """Upsert into a store that itself replaces rows by key: the batch is appended, and the
+    rows already stored are not read. A key that occurs twice in the batch is refused."""
+    batch = checkpointed(batch)
+    assert_unique_keys(batch, keys)
+    write_keyed_table(batch, path, keys, "append", format, **options)
+
+
 def assert_unique_keys(batch: DataFrame, keys: list[str]) -> None:
     """Raise ``DuplicateKeyError`` if a key occurs twice in ``batch``.
 
@@ -60,8 +74,9 @@ def upsert_keyed_table(spark: SparkSession, existing_path: str, batch: DataFrame
     leaves a half-written table where the old one was) and returned as a fresh scan of
     what was written. Applying the same batch again yields the same rows.
     """
-    assert_unique_keys(batch, keys)
     existing = read_keyed_table(spark, existing_path, format, **options)
-    merged = merge_by_key(existing, batch.select(*existing.columns), keys)
+    batch = checkpointed(batch.select(*existing.columns))  # read three times below
+    assert_unique_keys(batch, keys)
+    merged = merge_by_key(existing, batch, keys)
     write_keyed_table(merged, out_path, keys, format=format, **options)
     return read_keyed_table(spark, out_path, format, **options)

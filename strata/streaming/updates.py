@@ -11,6 +11,8 @@ nothing is double counted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,8 +63,12 @@ def run_update_stream(agg: DataFrame, out_dir: str, checkpoint_dir: str,
                       processing_time: str | None = None, keys: list[str] | None = None,
                       snapshot_every: int | None = SNAPSHOT_EVERY) -> None:
     """Run ``start_update_stream`` until it ends, or for at most ``timeout`` seconds."""
-    q = start_update_stream(agg, out_dir, checkpoint_dir, available_now, processing_time,
-                            keys, snapshot_every)
+    _wait(start_update_stream(agg, out_dir, checkpoint_dir, available_now, processing_time,
+                              keys, snapshot_every), timeout)
+
+
+def _wait(q: StreamingQuery, timeout: float | None) -> None:
+    """Let a query run until it ends, or stop it after ``timeout`` seconds."""
     try:
         if timeout is None:
             q.awaitTermination()
@@ -74,6 +80,36 @@ def run_update_stream(agg: DataFrame, out_dir: str, checkpoint_dir: str,
         raise q.exception()
 
 
+def run_merged_stream(rows: DataFrame, merge: Callable[[DataFrame], DataFrame], out_dir: str,
+                      checkpoint_dir: str, timeout: float | None = None,
+                      available_now: bool = True, show: bool = False) -> DataFrame:
+    """Keep ``merge`` of all rows of a stream up to date, and return its last state.
+
+    ``merge`` keeps some of the rows it gets, such as the best of each group, and must give
+    the same for its own result joined by later rows as for all rows at once. Each micro-batch
+    merges its rows into the result before it and writes the revised one to
+    ``<out>/epoch=<id>``; a replayed batch overwrites its own folder, so nothing counts twice.
+    ``show`` prints every revised result as well.
+    """
+    spark = rows.sparkSession
+    merge(spark.createDataFrame([], rows.schema)).write.mode("overwrite") \
+        .parquet(f"{out_dir}/{EPOCH}=-1")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        before = session.read.parquet(f"{out_dir}/{EPOCH}={epoch_id - 1}")
+        path = f"{out_dir}/{EPOCH}={epoch_id}"
+        merge(before.unionByName(batch)).write.mode("overwrite").parquet(path)
+        if show:
+            session.read.parquet(path).show(truncate=False)
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    _wait((writer.trigger(availableNow=True) if available_now else writer).start(), timeout)
+    results = spark.read.parquet(out_dir)
+    newest = results.agg(F.max(EPOCH)).first()[0]
+    return results.where(F.col(EPOCH) == (-1 if newest is None else newest)).drop(EPOCH)
+
+
 def write_updates(agg: DataFrame, checkpoint_dir: str, sink: str = "console",
                   out_dir: str | None = None, timeout: float | None = 600,
                   keys: list[str] | None = None) -> None:
@@ -88,15 +124,8 @@ def write_updates(agg: DataFrame, checkpoint_dir: str, sink: str = "console",
         run_update_stream(agg, out_dir, checkpoint_dir, timeout=timeout, available_now=False,
                           keys=keys)
         return
-    q = (agg.writeStream.outputMode("update").format(sink)
-         .option("checkpointLocation", checkpoint_dir).start())
-    try:
-        if timeout is None:
-            q.awaitTermination()
-        else:
-            q.awaitTermination(timeout)
-    finally:
-        q.stop()
+    _wait(agg.writeStream.outputMode("update").format(sink)
+          .option("checkpointLocation", checkpoint_dir).start(), timeout)
 
 
 def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:

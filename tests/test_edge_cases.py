@@ -69,8 +69,12 @@ def test_means_and_relative_score(spark):
 
 def test_relative_score_broadcast_plan(spark):
     c = comments.parse_comments(lines(spark, COMMENT_LINES))
-    plan = comments.relative_score_broadcast(c)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only an explicit one counts
+    try:
+        plan = comments.relative_score_broadcast(c)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
 
 
 def test_sign_split(spark):
