@@ -1,10 +1,13 @@
-"""URL filters: a few path rules, and a long list of blocked sites in a Bloom filter cascade.
+"""URL filters: lists of allowed and blocked sites and paths in Bloom filter cascades.
 
-The first level of the cascade is a Bloom filter of the listed keys, the second one of the
+The first level of a cascade is a Bloom filter of the listed keys, the second one of the
 unlisted keys that the first lets through by mistake, the third one of listed keys that the
 second lets through, and so on until a level makes no mistake. As the levels are built over
-every key of the corpus, membership is exact for all of them, and pages are tested against
-a few megabytes of bits without a join.
+every key that the corpus can ask for, membership is exact for all of them, and pages are
+tested against a few megabytes of bits without a join.
+
+A page asks for the ends of its host together with the beginnings of its path, in the few
+shapes (number of host labels, length of path) that the lists have.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from strata.session import checkpointed, read_table
 BITS_PER_KEY = 8
 HASHES = 4
 MAX_FILTER_BYTES = 256 << 20
+#: Shapes of keys that the lists may have; every page is tested in each.
+MAX_SHAPES = 1000
 
 
 class Rule(NamedTuple):
@@ -51,16 +56,6 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
-    """The longest fitting rule as ``struct(rule, verdict)``, or null."""
-    found = F.lit(None).cast("struct<rule string, verdict string>")
-    for r in sorted(rules, key=lambda r: len(r.host + r.path)):
-        fits = ((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path)
-        found = F.when(fits, F.struct(F.lit(r.host + r.path).alias("rule"),
-                                      F.lit(r.verdict).alias("verdict"))).otherwise(found)
-    return found
-
-
 def _positions(one: np.ndarray, two: np.ndarray, level: int, bits: int) -> np.ndarray:
     """``HASHES`` bit positions a key, from its two hashes and the level."""
     mixed = (one ^ np.uint64(level + 1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -103,19 +98,20 @@ def _fill(keys: DataFrame, level: int, count: int) -> np.ndarray:
 
 
 def _test(levels: list[np.ndarray], spark: SparkSession):
-    """A column function of a key's two hashes: is the key listed?"""
+    """A column function of lists of keys, given by their two hashes: which are listed?"""
     shared = spark.sparkContext.broadcast(levels)
 
-    @F.pandas_udf("boolean")
+    @F.pandas_udf("array<boolean>")
     def listed(one: pd.Series, two: pd.Series) -> pd.Series:
-        a, b = _hashes(one, two)
+        ends = np.cumsum([0, *map(len, one)])
+        a, b = _hashes(*(pd.Series(np.concatenate([np.zeros(0, np.int64), *x])) for x in (one, two)))
         answer = np.full(len(a), len(shared.value) % 2 == 1)
         open_ = np.ones(len(a), bool)
         for level, filled in enumerate(shared.value):
             stops = open_ & ~_passes(filled, a, b, level)
             answer[stops] = level % 2 == 1
             open_ &= ~stops
-        return pd.Series(answer)
+        return pd.Series([answer[i:j] for i, j in zip(ends, ends[1:])])
 
     return listed
 
@@ -124,6 +120,10 @@ def _hashed(key: Column) -> list[Column]:
     return [F.xxhash64(key).alias("one"), F.xxhash64(key, F.lit("second")).alias("two")]
 
 
+def _all_hashed(keys: Column) -> list[Column]:
+    return [F.transform(keys, lambda k: _hashed(k)[0]), F.transform(keys, lambda k: _hashed(k)[1])]
+
+
 def build_cascade(keys: DataFrame) -> list[np.ndarray]:
     """The levels for distinct ``key`` values, each ``listed`` or not. No listed key: none.
 
@@ -149,35 +149,60 @@ def _test_level(filled: np.ndarray, level: int, spark: SparkSession):
     return passes
 
 
-def listed_hosts(hosts: DataFrame, sites: DataFrame) -> DataFrame:
-    """Distinct hosts (``key``) and whether one of ``sites`` (``site``) is the host itself
-    or a domain above it."""
-    parts = F.split("key", r"\.")
-    above = F.transform(F.sequence(F.lit(1), F.size(parts)),
-                        lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    return (hosts.select("key", F.explode(above).alias("site"))
-            .join(sites.select("site", F.lit(True).alias("hit")).distinct(), "site", "left")
-            .groupBy("key").agg(F.coalesce(F.bool_or("hit"), F.lit(False)).alias("listed")))
+def url_keys(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
+    """What a page may be listed under: for each shape, the last labels of its host with the
+    first characters of its path. A shape that asks for more than there is gives no key."""
+    keys = F.array(*[
+        F.when((F.size(F.split(host, r"\.")) >= labels) & (F.length(path) >= length),
+               F.concat(F.substring_index(host, ".", -labels), F.substring(path, 1, length)))
+        for labels, length in shapes]) if shapes else F.array().cast("array<string>")
+    return F.array_compact(keys)
+
+
+def listed_entries(spark: SparkSession, rules: list[Rule], sites: DataFrame) -> DataFrame:
+    """Distinct ``(key, verdict, labels, length)`` of the rules and of the blocked sites."""
+    ruled = spark.createDataFrame(rules, "verdict string, host string, path string")
+    both = ruled.unionByName(sites.where("site is not null").select(
+        F.lit("block").alias("verdict"), F.col("site").alias("host"), F.lit("").alias("path")))
+    return both.select(F.concat("host", "path").alias("key"), "verdict",
+                       F.size(F.split("host", r"\.")).alias("labels"),
+                       F.length("path").alias("length")).distinct()
 
 
 def filter_urls(pages: DataFrame, sites: DataFrame, rules: list[Rule] = RULES,
                 url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every row.
 
-    The longest fitting rule decides (``rule`` is its host and path); without one, a page is
-    blocked if its host is on the list of ``sites`` (``site``) or below one of them. A null
-    url, or one without ``://``, has an empty host and path and is allowed.
+    The longest fitting rule decides (``rule`` is its host and path, the path beginning with
+    a slash; of equally long ones that with the longer host). Without one, a page is blocked
+    if its host is on the list of ``sites`` (``site``) or below one of them. A null url, or
+    one without ``://``, has an empty host and path and is allowed.
     """
+    spark = pages.sparkSession
     made = ["host", "path", "rule", "verdict"]
     rest = [c for c in pages.columns if c not in made]
     split = pages.select(*rest, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    levels = build_cascade(listed_hosts(split.select(F.col("host").alias("key")).distinct(), sites))
-    listed = _test(levels, pages.sparkSession)
-    found = matching_rule(F.col("host"), F.col("path"), rules)
-    return split.select(
-        *rest, "host", "path", found["rule"].alias("rule"),
-        F.coalesce(found["verdict"], F.when(listed(*_hashed(F.col("host"))), "block")
-                   .otherwise("allow")).alias("verdict"))
+    entries = checkpointed(listed_entries(spark, rules, sites))
+    shapes = [tuple(r) for r in entries.select("labels", "length").distinct().limit(MAX_SHAPES + 1).collect()]
+    if len(shapes) > MAX_SHAPES:
+        raise ValueError(f"the lists have more than {MAX_SHAPES} shapes of keys")
+    keys = url_keys(F.col("host"), F.col("path"), sorted(shapes))
+    verdicts = entries.groupBy("key").agg(F.bool_or(F.col("verdict") == "allow").alias("allow"),
+                                          F.bool_or(F.col("verdict") == "block").alias("block"))
+    universe = checkpointed(split.select(F.explode(keys).alias("key")).distinct()
+                            .join(verdicts, "key", "left").na.fill(False))
+    allowed, blocked = (_test(build_cascade(universe.select("key", F.col(v).alias("listed"))), spark)
+                        for v in ("allow", "block"))
+    tested = split.withColumn("_keys", keys).select(
+        "*", allowed(*_all_hashed(F.col("_keys"))).alias("_allow"),
+        blocked(*_all_hashed(F.col("_keys"))).alias("_block"))
+    hits = F.filter(F.arrays_zip("_keys", "_allow", "_block"), lambda k: k["_allow"] | k["_block"])
+    best = F.array_max(F.transform(hits, lambda k: F.struct(
+        F.contains(k["_keys"], F.lit("/")).alias("ruled"), F.length(k["_keys"]).alias("long"),
+        F.instr(k["_keys"], "/").alias("host"), k["_keys"].alias("key"), k["_block"].alias("block"))))
+    return tested.withColumn("_best", best).select(
+        *rest, "host", "path", F.when(F.col("_best.ruled"), F.col("_best.key")).alias("rule"),
+        F.when(F.col("_best.block"), "block").otherwise("allow").alias("verdict"))
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
