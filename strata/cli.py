@@ -17,6 +17,7 @@ from strata.operators import comments, graph, logs, ml, orders, pageviews, text,
 from strata.plans import logs as log_jobs
 from strata.session import apply_scale_defaults
 from strata.plans import models as model_jobs
+from strata.plans import orders as order_jobs
 from strata.sources import files, tables
 from strata.sources.streams import MESSAGE_SCHEMA, read_message_stream
 from strata.streaming import jobs as stream_jobs
@@ -62,6 +63,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         counts = text.word_count(files.read_text(spark, args.input))
         files.write_text(counts.select(F.concat_ws(" ", "word", F.col("count").cast("string"))
                                        .alias("value")), args.output)
+    elif job == "word-weights":
+        lines = files.read_text(spark, args.input, with_file_name=True)
+        files.write_json(text.file_word_weights(lines), args.output)
     elif job == "rebalance-text":
         files.rebalance_files(files.read_text(spark, args.input), args.output, args.n)
     elif job == "comment-means":
@@ -95,6 +99,13 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
                                                     "titles").alias("value")), args.output)
         else:
             files.write_json(pageviews.top_pages(arts).orderBy("hour", "title"), args.output)
+    elif job == "trending-articles":
+        arts = pageviews.filter_articles(
+            pageviews.parse_pagecounts(files.read_pagecount_files(spark, args.input)))
+        files.write_json(pageviews.trending_articles(arts, args.k), args.output)
+    elif job == "host-sessions":
+        req = logs.parse_access_logs(files.read_text(spark, args.input))
+        files.write_json(logs.host_sessions(req, args.gap), args.output)
     elif job == "log-correlation":
         req = logs.parse_access_logs(files.read_text(spark, args.input))
         _write_row(logs.traffic_correlation(req, with_sums=True), args.output)
@@ -110,6 +121,13 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             tables.append_by_key(den, _place(args.output), ["orderkey"], **store)
         else:
             tables.write_keyed_table(den, _place(args.output), ["orderkey"], **store)
+    elif job == "refresh-orders":
+        order_jobs.refresh_stored_orders(
+            spark, _place(args.stored), _place(args.output), _order_tables(spark, args.before),
+            _order_tables(spark, args.input), **store)
+    elif job == "parts-together":
+        lines = _order_tables(spark, args.input)[1]
+        files.write_json(orders.parts_bought_together(lines), args.output)
     elif job == "order-lookup":
         found = orders.order_parts(*_order_tables(spark, args.input), keys=_keys(args.keys))
         _report(found, args.output)
@@ -127,6 +145,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         path = graph.shortest_path(edges, args.source, args.target, on_round=snapshot)
         path.orderBy("step").write.mode("overwrite").csv(f"{args.output}/path")
         print([r["node"] for r in path.orderBy("step").collect()])
+    elif job == "page-rank":
+        lines = files.read_text(spark, args.input)
+        files.write_json(graph.page_rank(graph.graph_nodes(lines), graph.adjacency_to_edges(lines),
+                                         args.damping), args.output)
     elif job == "stream-regression":
         options = dict(o.split("=", 1) for o in args.option)
         if args.format == "kafka":
@@ -150,6 +172,12 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             highs, args.output, job == "tmax-train", args.max_iter)
         print(ml.regression_scores(model.transform(validation)).first().asDict())
         print(dict(ml.feature_importances(model, feats)))
+    elif job == "tmax-unseen":
+        highs = _read(spark, args.input, args.input_format, DAILY_HIGHS_SCHEMA)
+        files.write_json(model_jobs.compare_unseen(highs, args.max_iter), args.output)
+    elif job == "fill-highs":
+        highs = _read(spark, args.input, args.input_format, DAILY_HIGHS_SCHEMA)
+        files.write_json(ml.fill_missing_highs(highs), args.output)
     elif job == "tmax-forecast":
         from pyspark.ml import PipelineModel
         highs = _read(spark, args.input, args.input_format, DAILY_HIGHS_SCHEMA)
@@ -183,6 +211,7 @@ def parser() -> argparse.ArgumentParser:
         return j
 
     job("word-count", "word counts of a folder of plain or gzip text files")
+    job("word-weights", "words that characterise each text file")
     job("rebalance-text", "rewrite text files as n even files").add_argument(
         "--n", type=int, default=8)
     job("comment-means", "mean score per community as JSON array lines")
@@ -196,20 +225,30 @@ def parser() -> argparse.ArgumentParser:
         "--sql", action="store_true")
     job("top-page-per-hour", "most-viewed article per hour").add_argument(
         "--joined", action="store_true")
+    job("trending-articles", "articles whose daily views rose most").add_argument(
+        "--k", type=int, default=10, help="places a day")
+    job("host-sessions", "visits of each host").add_argument(
+        "--gap", type=int, default=30, help="minutes without a request that end a visit")
     job("log-correlation", "requests vs bytes per host from raw logs")
     den = job("denormalize-orders", "orders with part names, keyed by order")
     den.add_argument("--append", action="store_true",
                      help="append only, for stores that replace rows by key")
+    refresh = job("refresh-orders", "bring stored denormalized orders up to date (input: today's tables)")
+    refresh.add_argument("--stored", required=True, help="the table to refresh; the output is a new one")
+    refresh.add_argument("--before", required=True, help="folder of the tables it was made from")
+    job("parts-together", "parts that are ordered together, and their lift")
     job("order-lookup", "report lines for the listed orders").add_argument("--keys", required=True)
     lookup = job("order-lookup-denorm", "the same from the denormalized table")
     lookup.add_argument("--keys", required=True)
     for keyed in (job("load-logs", "append parsed requests with fresh ids to a table"),
                   job("stored-log-correlation", "requests vs bytes per host from the stored table"),
-                  den, lookup):
+                  den, lookup, refresh):
         keyed.add_argument("--table-format", default="parquet",
                            help="data source of the keyed table; '-' as its path leaves it to options")
         keyed.add_argument("--table-option", action="append", default=[],
                            help="option key=value of that data source")
+    job("page-rank", "rank of every page of a link graph").add_argument(
+        "--damping", type=float, default=0.85)
     sp = job("shortest-path", "shortest link path between two nodes")
     sp.add_argument("--source", type=int, required=True)
     sp.add_argument("--target", type=int, required=True)
@@ -223,10 +262,13 @@ def parser() -> argparse.ArgumentParser:
     sr.add_argument("--timeout", type=float, default=600)
     sr.add_argument("--console", action="store_true",
                     help="print each revised line instead of keeping them under output")
-    for name in ("colour-rgb-model", "colour-lab-model", "tmax-train", "tmax-calendar"):
+    for name in ("colour-rgb-model", "colour-lab-model", "tmax-train", "tmax-calendar",
+                 "tmax-unseen"):
         m = job(name, "fit, save and score a model")
         m.add_argument("--input-format", default="csv", choices=["csv", "parquet"])
         m.add_argument("--max-iter", type=int, default=1000 if "colour" in name else 100)
+    job("fill-highs", "daily highs without gaps").add_argument(
+        "--input-format", default="csv", choices=["csv", "parquet"])
     fc = job("tmax-forecast", "forecast the day after each station's last reading")
     fc.add_argument("--model", required=True)
     fc.add_argument("--input-format", default="csv", choices=["csv", "parquet"])

@@ -51,6 +51,23 @@ def previous_day_features(highs: DataFrame) -> DataFrame:
                     F.dayofyear("date").alias("day_of_year"), "tmax", "yesterday_tmax"))
 
 
+def fill_missing_highs(highs: DataFrame) -> DataFrame:
+    """``(station, date, tmax, filled)`` for every day from a station's first date to its last.
+
+    A day with readings has their mean; a missing one lies on the straight line between the
+    nearest days with readings.
+    """
+    daily = highs.groupBy("station", "date").agg(F.avg("tmax").alias("tmax"))
+    ahead = Window.partitionBy("station").orderBy("date")
+    days = F.coalesce(F.date_diff(F.lead("date").over(ahead), "date"), F.lit(1))
+    step = F.coalesce((F.lead("tmax").over(ahead) - F.col("tmax")) / days, F.lit(0.0))
+    return (daily.select("*", days.alias("_days"), step.alias("_step"))
+            .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)))
+            .select("station", F.date_add("date", F.col("_i")).alias("date"),
+                    (F.col("tmax") + F.col("_i") * F.col("_step")).alias("tmax"),
+                    (F.col("_i") > 0).alias("filled")))
+
+
 def split_fraction(keys: list[str], seed: int = SEED) -> Column:
     """A number in [0, 1) that depends only on ``seed`` and the key columns."""
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
@@ -128,22 +145,40 @@ def weighted_f1(predictions: DataFrame, label: str = "label",
 
 
 def regression_scores(predictions: DataFrame, label: str = "tmax",
-                      prediction: str = "prediction") -> DataFrame:
-    """One row ``(n, r2, rmse)``: r2 = 1 - SSE / SST around the mean label.
+                      prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
+    """One row ``(n, r2, rmse)``, or one for each group ``by``: r2 = 1 - SSE / SST around the
+    mean label.
 
-    r2 is null when the labels are constant; everything is null without rows.
+    r2 is null when the labels are constant; r2 and rmse are null without rows.
     """
     err = F.col(label) - F.col(prediction)
-    agg = predictions.agg(F.count(F.lit(1)).alias("n"),
-                          F.sum(err * err).alias("sse"),
-                          F.var_pop(F.col(label)).alias("var"))
+    agg = predictions.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+                                       F.sum(err * err).alias("sse"),
+                                       F.var_pop(F.col(label)).alias("var"))
     sst = F.col("var") * F.col("n")
     return agg.select(
-        "n",
+        *by, "n",
         F.when(sst > 0, 1 - F.col("sse") / sst).alias("r2"),
         F.when(F.col("n") > 0, F.sqrt(F.col("sse") / F.col("n"))).alias("rmse"))
 
 
+def mark_unseen_stations(rows: DataFrame, share: float = 0.25, seed: int = SEED) -> DataFrame:
+    """Add ``data``: ``unseen`` for about ``share`` of the stations, ``training`` or
+    ``validation`` for the rows of the others.
+
+    Of two or more stations, the first by hash is always unseen and the last never.
+    """
+    draw = F.struct(split_fraction(["station"], seed).alias("u"), F.col("station"))
+    first, last = rows.agg(F.min(draw), F.max(draw)).first()
+    if first is None or first == last:
+        unseen = F.lit(False)
+    else:
+        unseen = ((F.col("station") == first["station"])
+                  | (split_fraction(["station"], seed) < share) & (F.col("station") != last["station"]))
+    return rows.withColumn("data", F.when(unseen, "unseen").when(
+        split_fraction(["station", "date"], seed) < TRAIN_FRACTION, "training").otherwise("validation"))
+
+
 def persistence_scores(pairs: DataFrame) -> DataFrame:
     """``(n, r2, rmse)`` of the rule "tomorrow's high equals today's"."""
     return regression_scores(pairs.withColumn("prediction", F.col("yesterday_tmax")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.reports import order_line
+from strata.session import checkpointed
 
 ORDER_COLUMNS = ["orderkey", "custkey", "orderstatus", "totalprice", "orderdate",
                  "order_priority", "clerk", "ship_priority", "comment"]
@@ -104,3 +105,54 @@ def order_line_orphans(orders: DataFrame, lines: DataFrame, parts: DataFrame) ->
                        F.col("_has_order").isNull().alias("missing_order"),
                        F.col("_has_part").isNull().alias("missing_part")))
     return flagged.where(F.col("missing_order") | F.col("missing_part"))
+
+
+def parts_bought_together(lines: DataFrame) -> DataFrame:
+    """``(part_a, part_b, orders, lift)`` for every two parts that share an order.
+
+    ``lift`` is how much more often they do than independent choices would have it. Each
+    order's distinct parts are stored first, so that Spark can split an order of very many
+    parts where they are paired; pairs are summed up in each task before they are shuffled.
+    """
+    baskets = checkpointed(lines.select("orderkey", "partkey").distinct())
+    total = baskets.select("orderkey").distinct().count()
+    sold = checkpointed(baskets.groupBy("partkey").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (baskets.withColumnRenamed("partkey", "part_a")
+             .join(baskets.withColumnRenamed("partkey", "part_b"), "orderkey")
+             .where(F.col("part_a") < F.col("part_b"))
+             .groupBy("part_a", "part_b").agg(F.count(F.lit(1)).alias("orders")))
+    return (pairs.join(sold.select(F.col("partkey").alias("part_a"), F.col("n").alias("a")), "part_a")
+            .join(sold.select(F.col("partkey").alias("part_b"), F.col("n").alias("b")), "part_b")
+            .select("part_a", "part_b", "orders",
+                    (F.col("orders").cast("double") * total / F.col("a") / F.col("b")).alias("lift")))
+
+
+def _changed(before: DataFrame, today: DataFrame) -> DataFrame:
+    """The distinct rows that only one of the two tables has."""
+    both = before.withColumn("_side", F.lit(0)).unionByName(today.withColumn("_side", F.lit(1)))
+    return (both.groupBy(*before.columns).agg(F.min("_side").alias("_a"), F.max("_side").alias("_b"))
+            .where(F.col("_a") == F.col("_b")).drop("_a", "_b"))
+
+
+def touched_orders(before: tuple[DataFrame, DataFrame, DataFrame],
+                   today: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """``orderkey`` of the orders whose part names may differ between two states of
+    (orders, lines, parts): orders that came or went, gained or lost a part, or hold a part
+    that was added, renamed or removed."""
+    orders, lines, parts = (
+        _changed(a.select(*columns), b.select(*columns))
+        for a, b, columns in zip(before, today, (["orderkey"], ["orderkey", "partkey"], ["partkey", "name"])))
+    holding = today[1].join(parts.select("partkey"), "partkey", "left_semi")
+    return (orders.union(lines.select("orderkey")).union(holding.select("orderkey"))).distinct()
+
+
+def refresh_denormalized(stored: DataFrame, touched: DataFrame, orders: DataFrame,
+                         lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """``denormalize_orders`` of today's tables, taking the part names of all orders but the
+    ``touched`` ones (``orderkey``) from the ``stored`` result of an earlier state.
+
+    Order columns are today's. Orders that were deleted or lost their parts are absent.
+    """
+    kept = stored.select("orderkey", "part_names").join(touched, "orderkey", "left_anti")
+    renewed = part_names_by_order(lines.join(touched, "orderkey", "left_semi"), parts)
+    return orders.join(kept.unionByName(renewed), "orderkey").select(*ORDER_COLUMNS, "part_names")

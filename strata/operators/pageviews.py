@@ -9,6 +9,7 @@ from strata.functions.parsing import require, strict_long
 from strata.session import broadcast_within, checkpointed
 
 HOUR_PREFIX = "pagecounts-"
+DAY = "yyyyMMdd"
 
 
 def hour_from_file_name(file_name: Column | str = "file_name") -> Column:
@@ -103,3 +104,30 @@ def top_pages_join_back(articles: DataFrame, strategy: str = "broadcast") -> Dat
         raise ValueError(f"unknown join strategy {strategy}")
     cond = (F.col("hour") == F.col("_hour")) & (F.col("views") == F.col("max_views"))
     return articles.join(right, cond).select("hour", "title", "views")
+
+
+def trending_articles(articles: DataFrame, k: int = 10) -> DataFrame:
+    """``(day, title, views, previous_views, rise)``: the ``k`` titles of each day whose views
+    rose most against the day before, ties at the last place kept.
+
+    Every line counts for its own day and, as previous views, for the next one, so one
+    aggregation compares the two days without a join. Days that follow a day without any
+    line are left out.
+    """
+    day = F.substring("hour", 1, 8)
+    following = F.date_format(F.date_add(F.try_to_timestamp(day, F.lit(DAY)).cast("date"), 1), DAY)
+    nothing = F.lit(0).cast("bigint")
+    dated = articles.select(day.alias("day"), following.alias("following"), "title", "views")
+    both = dated.select("title", F.explode(F.array(
+        F.struct("day", "views", nothing.alias("previous_views"), F.lit(True).alias("own")),
+        F.struct(F.col("following").alias("day"), nothing.alias("views"),
+                 F.col("views").alias("previous_views"), F.lit(False).alias("own")))).alias("d"))
+    compared = (both.select("title", "d.*").groupBy("day", "title")
+                .agg(F.sum("views").alias("views"), F.sum("previous_views").alias("previous_views"),
+                     F.bool_or("own").alias("own"))
+                .withColumn("rise", F.col("views") - F.col("previous_views"))
+                .where(F.col("own") & (F.col("rise") > 0)))
+    place = F.rank().over(Window.partitionBy("day").orderBy(F.desc("rise")))
+    return (compared.withColumn("_place", place).where(F.col("_place") <= k)
+            .join(dated.select(F.col("following").alias("day")).distinct(), "day", "left_semi")
+            .select("day", "title", "views", "previous_views", "rise"))

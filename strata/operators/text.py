@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import word_array
+from strata.session import checkpointed
 
 
 def tokenize(lines: DataFrame, text: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -40,3 +41,19 @@ def approx_distinct_words(lines: DataFrame, text: str = "value", rsd: float = 0.
 def line_file_name_words(lines: DataFrame) -> DataFrame:
     """``(file_name, word)`` per token occurrence of a ``(file_name, value)`` table."""
     return tokenize(lines, "value", keep=["file_name"])
+
+
+def file_word_weights(lines: DataFrame) -> DataFrame:
+    """``(file_name, word, count, files, weight)``: how much each word says about its file.
+
+    ``weight`` is ``count * ln(all files / files with the word)``. Files without words count
+    among all files. Counts are stored before they meet the words' file numbers, so that
+    Spark can split a word that occurs in very many files.
+    """
+    counts = checkpointed(tokenize(lines, keep=["file_name"]).groupBy("file_name", "word")
+                          .agg(F.count(F.lit(1)).alias("count")))
+    spread = checkpointed(counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")))
+    total = lines.select("file_name").distinct().count()
+    return counts.join(spread, "word").select(
+        "file_name", "word", "count", "files",
+        (F.col("count") * F.log(F.lit(total) / F.col("files"))).alias("weight"))

@@ -52,6 +52,19 @@ HOST_HOURLY_TRAFFIC_SQL = REQUESTS_CTE + (
     "SELECT host, date_trunc('hour', datetime) AS hour, count(*) AS requests, "
     "CAST(sum(bytes) AS BIGINT) AS total_bytes FROM requests GROUP BY ALL")
 
+HOST_SESSIONS_SQL = REQUESTS_CTE + """
+, begun AS (
+  SELECT *, coalesce(datetime > lag(datetime) OVER (PARTITION BY host ORDER BY datetime)
+                                + INTERVAL 30 MINUTE, true) AS begins
+  FROM requests WHERE datetime IS NOT NULL
+), numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY host ORDER BY datetime) AS visit FROM begun
+)
+SELECT host, min(datetime) AS session_start, max(datetime) AS session_end, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM numbered GROUP BY host, visit
+"""
+
 MOMENT_SUMS_SQL = REQUESTS_CTE + "SELECT * FROM sums"
 
 LOG_CORRELATION_SQL = REQUESTS_CTE + "SELECT r, r * r AS r2 FROM corr"
@@ -113,3 +126,8 @@ def stored_log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     store_requests(_lines(spark, data_dir), table)
     stored = read_keyed_table(spark, table, columns=["host", "bytes"])
     return ops.traffic_correlation(stored)
+
+
+def host_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of every host: begin, end, requests and bytes."""
+    return ops.host_sessions(ops.parse_access_logs(_lines(spark, data_dir)), gap_minutes)

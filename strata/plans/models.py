@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.colour import lab_sql
 from strata.operators import ml
-from strata.session import read_table, scratch_path
+from strata.session import checkpointed, read_table, scratch_path
 
 COLOUR_RULE_F1_SQL = """
 WITH p AS (
@@ -47,6 +47,21 @@ WITH pairs AS (
 
 PREVIOUS_DAY_FEATURES_SQL = PAIRS_CTE + "SELECT * FROM pairs"
 
+FILL_MISSING_HIGHS_SQL = """
+WITH daily AS (
+  SELECT station, date, avg(tmax) AS tmax,
+         lead(date) OVER (PARTITION BY station ORDER BY date) AS next_date,
+         lead(avg(tmax)) OVER (PARTITION BY station ORDER BY date) AS next_tmax
+  FROM daily_highs GROUP BY station, date
+), days AS (
+  SELECT *, unnest(range(0, coalesce(next_date - date, 1))) AS i FROM daily
+)
+SELECT station, date + CAST(i AS INTEGER) AS date,
+       CASE WHEN i = 0 THEN tmax ELSE tmax + i * (next_tmax - tmax) / (next_date - date) END AS tmax,
+       i > 0 AS filled
+FROM days
+"""
+
 CALENDAR_FEATURES_SQL = """
 SELECT station, date, latitude, longitude, elevation,
        CAST(dayofyear(date) AS INTEGER) AS day_of_year, tmax
@@ -201,3 +216,31 @@ def next_day_forecast(spark: SparkSession, data_dir: str, max_iter: int = 100,
     (default: one trained now)."""
     path = _saved_tmax(spark, data_dir, max_iter, saved)
     return ml.forecast_next_day(PipelineModel.load(path), _highs(spark, data_dir))
+
+
+def fill_missing_highs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily highs without gaps."""
+    return ml.fill_missing_highs(_highs(spark, data_dir))
+
+
+def compare_unseen(highs: DataFrame, max_iter: int = 100) -> DataFrame:
+    """``(features, data, n, r2, rmse)``: how well the daily-high model, with and without
+    yesterday's high, fits its training rows, other rows of the same stations, and stations
+    that it never saw. Both models learn from the same rows; without any, nothing is scored.
+    """
+    rows = checkpointed(ml.mark_unseen_stations(
+        ml.complete_rows(ml.previous_day_features(highs), ml.TMAX_FEATURES)))
+    training = rows.where("data = 'training'")
+    sets = highs.sparkSession.createDataFrame([("training",), ("validation",), ("unseen",)], "data string")
+    found = []
+    for name, features in (("without_yesterday", ml.CALENDAR_FEATURES), ("with_yesterday", ml.TMAX_FEATURES)):
+        scored = rows.withColumn("prediction", F.lit(0.0)).limit(0) if training.isEmpty() else \
+            ml.fit_tmax_model(training, features, max_iter).transform(rows)
+        found.append(sets.join(ml.regression_scores(scored, by=("data",)), "data", "left").select(
+            F.lit(name).alias("features"), "data", F.coalesce("n", F.lit(0)).alias("n"), "r2", "rmse"))
+    return found[0].union(found[1])
+
+
+def tmax_unseen_stations(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
+    """Does the daily-high model overfit? Its fit on known and on unseen stations."""
+    return compare_unseen(_highs(spark, data_dir), max_iter)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import orders as ops
-from strata.session import read_table, scratch_path
+from strata.session import checkpointed, read_table, scratch_path
 from strata.sources.tables import read_keyed_table, write_keyed_table
 
 # Order keys looked up by the lookup jobs unless the caller lists others: a spread of
@@ -63,6 +63,19 @@ LEFT JOIN part_catalog p ON l.partkey = p.partkey
 WHERE o.orderkey IS NULL OR p.partkey IS NULL
 """
 
+PARTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT orderkey, partkey FROM order_lines),
+sold AS (SELECT partkey, count(*) AS n FROM baskets GROUP BY partkey),
+pairs AS (
+  SELECT a.partkey AS part_a, b.partkey AS part_b, count(*) AS orders
+  FROM baskets a JOIN baskets b ON a.orderkey = b.orderkey AND a.partkey < b.partkey
+  GROUP BY ALL
+)
+SELECT part_a, part_b, orders,
+       orders * (SELECT count(DISTINCT orderkey) FROM baskets) / (a.n * b.n) AS lift
+FROM pairs JOIN sold a ON a.partkey = part_a JOIN sold b ON b.partkey = part_b
+"""
+
 
 def tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(orders, line items, parts) of ``data_dir``."""
@@ -115,3 +128,20 @@ def orders_without_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_line_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.order_line_orphans(*tables(spark, data_dir))
+
+
+def parts_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of parts that share orders, with how much more often than by chance."""
+    return ops.parts_bought_together(read_table(spark, data_dir, "order_lines"))
+
+
+def refresh_stored_orders(spark: SparkSession, stored: str | None, out: str | None,
+                          before: tuple[DataFrame, DataFrame, DataFrame],
+                          today: tuple[DataFrame, DataFrame, DataFrame],
+                          format: str = "parquet", **options: str) -> DataFrame:
+    """Bring the denormalized table at ``stored``, made from the tables ``before``, up to date
+    with ``today``'s; the result is written to ``out``, a new place, and scanned again."""
+    touched = checkpointed(ops.touched_orders(before, today))
+    fresh = ops.refresh_denormalized(read_keyed_table(spark, stored, format, **options), touched, *today)
+    write_keyed_table(fresh, out, ["orderkey"], format=format, **options)
+    return read_keyed_table(spark, out, format, **options)

@@ -54,6 +54,23 @@ SELECT hour, max(views) AS views, array_to_string(list_sort(list(title)), ' ,')
 FROM top GROUP BY hour
 """
 
+TRENDING_ARTICLES_SQL = PARSED_CTE + """
+, daily AS (
+  SELECT substr(hour, 1, 8) AS day, title, sum(views) AS views FROM articles GROUP BY ALL
+), compared AS (
+  SELECT d.day, d.title, d.views, coalesce(p.views, 0) AS previous_views,
+         d.views - coalesce(p.views, 0) AS rise
+  FROM daily d LEFT JOIN daily p ON p.title = d.title
+    AND try_strptime(p.day, '%Y%m%d') + INTERVAL 1 DAY = try_strptime(d.day, '%Y%m%d')
+  WHERE try_strptime(d.day, '%Y%m%d') IN (
+    SELECT try_strptime(day, '%Y%m%d') + INTERVAL 1 DAY FROM daily)
+)
+SELECT day, title, CAST(views AS BIGINT) AS views, CAST(previous_views AS BIGINT) AS previous_views,
+       CAST(rise AS BIGINT) AS rise
+FROM compared WHERE rise > 0
+QUALIFY rank() OVER (PARTITION BY day ORDER BY rise DESC) <= 10
+"""
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pagecount_lines")
@@ -103,3 +120,8 @@ def top_page_per_hour_broadcast(spark: SparkSession, data_dir: str) -> DataFrame
 def top_page_per_hour_sortmerge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top page per hour by a sort-merge join of the per-hour maxima and the articles."""
     return ops.top_pages_join_back(_articles(spark, data_dir), "merge")
+
+
+def trending_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """English articles whose daily views rose most against the day before."""
+    return ops.trending_articles(_articles(spark, data_dir), k)

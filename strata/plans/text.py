@@ -23,6 +23,17 @@ WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS count FROM ({TOKENS_SQL}) GROUP BY word
 """
 
+FILE_WORD_WEIGHTS_SQL = f"""
+WITH counts AS (
+  SELECT file_name, word, count(*) AS count FROM ({TOKENS_SQL}) GROUP BY file_name, word
+), spread AS (
+  SELECT word, count(*) AS files FROM counts GROUP BY word
+)
+SELECT file_name, word, count, files,
+       count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files) AS weight
+FROM counts JOIN spread USING (word)
+"""
+
 REBALANCE_SQL = "SELECT value FROM text_lines"
 
 
@@ -45,6 +56,11 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_words(_lines(spark, data_dir))
 
 
+def file_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file's words, weighed by use in the file and rarity among files."""
+    return ops.file_word_weights(_lines(spark, data_dir))
+
+
 def rebalance_text_files(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Rewrite all lines as ``n`` even text files; returns a scan of the written files."""
     out = scratch_path(spark, "rebalanced-text")

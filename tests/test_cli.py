@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata import cli
 from strata.session import read_table
 from strata.streaming.updates import latest
+from tests.helpers import rows
 
 
 def run(spark, *argv):
@@ -106,6 +107,32 @@ def test_batch_jobs_write_outputs(spark, raw_files):
     assert spark.read.json(b + "/o/top").count() > 0
 
 
+def test_rankings_visits_and_refresh(spark, raw_files, tmp_out):
+    b, out = raw_files, tmp_out
+    with open(out + "/links.txt", "w") as f:
+        f.write("1: 2\n2: 1 3\n4:\n")
+    run(spark, "page-rank", out + "/links.txt", out + "/rank")
+    assert abs(sum(r["rank"] for r in spark.read.json(out + "/rank").collect()) - 1) < 1e-3
+    run(spark, "trending-articles", b + "/pages", out + "/trend", "--k", "3")
+    run(spark, "host-sessions", b + "/logs", out + "/long", "--gap", "600")
+    run(spark, "host-sessions", b + "/logs", out + "/short", "--gap", "1")
+    long, short = (spark.read.json(f"{out}/{x}").agg(F.count("*"), F.sum("requests")).first()
+                   for x in ("long", "short"))
+    assert long[0] < short[0] and long[1] == short[1]
+    run(spark, "word-weights", b + "/pages", out + "/words")
+    assert spark.read.json(out + "/words").select("file_name").distinct().count() == 3
+    run(spark, "parts-together", b + "/orders", out + "/pairs")
+    assert spark.read.json(out + "/pairs").where("part_a >= part_b").count() == 0
+    run(spark, "denormalize-orders", b + "/orders", out + "/stored", "--table-format", "orc")
+    run(spark, "refresh-orders", b + "/orders", out + "/new", "--stored", out + "/stored",
+        "--before", b + "/orders", "--table-format", "orc")
+    assert rows(spark.read.orc(out + "/new")) == rows(spark.read.orc(out + "/stored"))
+    run(spark, "fill-highs", b + "/highs", out + "/filled")
+    assert spark.read.json(out + "/filled").count() >= spark.read.csv(b + "/highs").count()
+    run(spark, "tmax-unseen", b + "/highs", out + "/unseen", "--max-iter", "2")
+    assert spark.read.json(out + "/unseen").count() == 6
+
+
 def test_stream_and_model_jobs_wiring(spark, raw_files):
     """Wiring only (few iterations); model quality is checked elsewhere."""
     b = raw_files
