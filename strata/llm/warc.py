@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-import uuid
 from html import unescape
 
 import pyarrow as pa
