@@ -23,8 +23,10 @@ WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 #: Sources a mixture may have; their sums are kept on the driver.
 MAX_SOURCES = 100_000
-#: Rows of equal source and size are ranked in groups of about so many.
+#: Rows of equal source and size are ranked in groups of about so many, while the number of
+#: groups stays within its bound.
 RANKED = 64
+MAX_GROUPS = 4096
 
 
 def count_words(text: Column) -> Column:
@@ -138,17 +140,22 @@ def mix_sources(df: DataFrame, text: str = "text", source: str = "source", key:
         _rate(F.col("tilt"), F.col("size"), F.col("mean"), bound).alias("rate"))
     taken = checkpointed(rates.groupBy("source").applyInPandas(
         _round_source, "source int, size long, n long, copies long"))
-    placed = rows.join(F.broadcast(known), F.col("name").eqNullSafe(F.col("called"))) \
-        .join(taken, ["source", "size"], "left")
-    group = F.floor(F.pmod("draw", F.lit(1 << 20)) * F.ceil(F.col("n") / RANKED) / (1 << 20))
-    alike = Window.partitionBy("source", "size", "group")
-    extra = F.col("copies") % F.col("n") / F.col("n")  # the share of texts that get one more
-    return placed.withColumn("group", group) \
-        .withColumn("place", F.row_number().over(alike.orderBy("draw", "key"))) \
-        .withColumn("of", F.count("*").over(alike)) \
+    groups = F.least(F.ceil(F.col("n") / RANKED), F.lit(MAX_GROUPS))
+    # Stored before it is dealt by group, so that a common size need not stay in one task.
+    placed = checkpointed(
+        rows.join(F.broadcast(known), F.col("name").eqNullSafe(F.col("called")))
+        .join(taken, ["source", "size"], "left").drop("name", "called")
+        .withColumn("group", F.floor(F.pmod("draw", F.lit(1 << 20)) * groups / (1 << 20))))
+    # A text's rank among all of its size is its place in its group after the earlier groups.
+    earlier = Window.partitionBy("source", "size").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.where(F.col("n") > RANKED).groupBy("source", "size", "group").agg(F.count("*").alias("of")) \
+        .select("source", "size", "group", F.sum("of").over(earlier).alias("before"))
+    place = F.row_number().over(Window.partitionBy("source", "size", "group").orderBy("draw", "key"))
+    return placed.withColumn("place", place).join(before, ["source", "size", "group"], "left") \
         .select(F.col("key").alias(key), "size", "source_size", "target", F.coalesce(
             F.floor(F.col("copies") / F.col("n"))
-            + (F.col("place") <= F.round(extra * F.col("of"))).cast("long"), F.lit(0)).alias("copies"))
+            + (F.col("place") + F.coalesce("before", F.lit(0)) <= F.col("copies") % F.col("n")).cast("long"),
+            F.lit(0)).alias("copies"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
