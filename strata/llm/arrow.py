@@ -28,23 +28,26 @@ def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iter
 
 def add_columns(df: DataFrame, column: str, fields: str,
                 start: Callable[[], Callable[[pa.Array], list[pa.Array]]],
-                keep: list[str] | None = None, limit: int = SLICE_BYTES) -> DataFrame:
+                keep: list[str] | None = None, limit: int = SLICE_BYTES,
+                beside: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns declared in ``fields`` (DDL), computed from ``column``.
 
     ``start`` runs once per task and returns the function that turns an array of values
     into one array per field; ``limit`` bounds the bytes it gets at once. ``keep`` names the input columns to return (default: all);
-    those named like a new field are replaced.
+    those named like a new field are replaced. The function also gets the columns named in
+    ``beside``, which do not count towards the limit.
     """
     new = StructType.fromDDL(fields)
     kept = [c for c in (df.columns if keep is None else keep) if c not in new.names]
-    read = kept if column in kept else [*kept, column]
+    read = [*kept, *(c for c in (column, *beside) if c not in kept)]
+    given = [read.index(c) for c in (column, *beside)]
     schema = StructType([df.schema[c] for c in kept] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in slices(batch, read.index(column), limit):
-                made = compute(part.column(read.index(column)))
+            for part in slices(batch, given[0], limit):
+                made = compute(*map(part.column, given))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:len(kept)], *made], names=schema.names)
 

@@ -1,7 +1,7 @@
 """Derivatives of web-archive responses: linked metadata and plain-text records.
 
-Every response gives a ``metadata`` record (status, title, links, digests) and a
-``conversion`` record (its text). Both name the response in ``WARC-Refers-To`` and carry
+Every response gives a ``metadata`` record (status and HTTP header, digest, title, links) and
+a ``conversion`` record (its text). Both name the response in ``WARC-Refers-To`` and carry
 over its address, date and payload digest. Records are read and written as WARC files with
 Spark's text source, whose line separator is set to the records' boundaries.
 """
@@ -27,6 +27,7 @@ BREAK = re.compile(r"\s*</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+STATUS = re.compile(r"HTTP/\S+ +(\d{3})\b")
 SPACE = re.compile(r"[^\S\n]+")
 LINES = re.compile(r"\n\s*")
 
@@ -41,25 +42,28 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _metadata(html: str, payload: str) -> str:
+def _metadata(html: str, payload: str, header: str) -> str:
     title = TITLE.search(html)
     links = ["".join(x) for x in LINK.findall(UNSEEN.sub(" ", html))]
-    fields = [("payload-digest", payload), ("payload-length", str(len(html.encode())))]
+    status = STATUS.match(header)
+    fields = [("status", status[1])] if status else []
+    fields += [("http-header", line) for line in header.splitlines() if line]
+    fields += [("payload-digest", payload), ("payload-length", str(len(html.encode())))]
     if title:
         fields.append(("title", " ".join(unescape(title[1]).split())))
     fields += [("outlink", " ".join(unescape(x).split())) for x in links]
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
-def _derive(values: pa.Array) -> list[pa.Array]:
+def _derive(values: pa.Array, headers: pa.Array, digests: pa.Array) -> list[pa.Array]:
     payloads, made = [], []
-    for html in values.to_pylist():
+    for html, header, known in zip(values.to_pylist(), headers.to_pylist(), digests.to_pylist()):
         html = html or ""
-        payloads.append(digest(html.encode()))
+        payloads.append(known or digest(html.encode()))
         made.append([{"type": kind, "content_type": mime, "content": block,
                       "block_digest": digest(block.encode()), "length": len(block.encode())}
                      for kind, mime, block in (
-                         ("metadata", "application/warc-fields", _metadata(html, payloads[-1])),
+                         ("metadata", "application/warc-fields", _metadata(html, payloads[-1], header or "")),
                          ("conversion", "text/plain; charset=utf-8", page_text(html)))])
     return [pa.array(payloads, pa.string()), pa.array(made, pa.list_(pa.struct([
         ("type", pa.string()), ("content_type", pa.string()), ("content", pa.string()),
@@ -79,19 +83,22 @@ def derive_records(responses: DataFrame, key: str = "page_id", url: str = "url",
 
     Columns: key, record_type, record_id, refers_to, target_uri, date, content_type,
     payload_digest (of the response), block_digest, content_length and content. If the
-    responses have ``record_id`` or ``date``, these are carried over; else the response's id
-    follows from its key, address and content, and the date is null. A null page is empty and
-    gives an empty text; a null address stays null.
+    responses have ``record_id``, ``date`` or ``payload_digest``, these are carried over; else
+    the response's id follows from its key, address and content, the date is null and the
+    digest is that of the page as UTF-8. The lines of ``http_header``, if there is one, go into
+    the metadata. A null page is empty and gives an empty text; a null address stays null.
     """
-    columns = responses.columns
+    def carried(name: str) -> Column:
+        return (F.col(name) if name in responses.columns else F.lit(None)).cast("string")
+
     source = responses.select(
         F.col(key).alias("key"), F.col(url).alias("target_uri"), F.col(html).alias("html"),
-        (F.col("date") if "date" in columns else F.lit(None)).cast("string").alias("date"),
-        (F.col("record_id") if "record_id" in columns else F.lit(None)).cast("string").alias("given"))
+        carried("date").alias("date"), carried("record_id").alias("given"),
+        carried("http_header").alias("header"), carried("payload_digest").alias("digest"))
     made = add_columns(
         source, "html", "payload_digest string, made array<struct<type:string,content_type:string,"
         "content:string,block_digest:string,length:long>>", lambda: _derive,
-        ["key", "target_uri", "date", "given"])
+        ["key", "target_uri", "date", "given"], beside=("header", "digest"))
     refers = F.coalesce("given", record_id(F.col("key"), F.col("target_uri"), F.col("payload_digest")))
     return made.select("key", "target_uri", "date", "payload_digest", refers.alias("refers_to"),
                        F.explode("made").alias("r")).select(
@@ -128,12 +135,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def responses(records: DataFrame) -> DataFrame:
-    """The response records of ``read_records`` as ``(record_id, url, date, html)``, without
-    the HTTP header that begins their blocks."""
-    field = records["headers"]
+    """The response records of ``read_records`` as ``(record_id, url, date, payload_digest,
+    http_header, html)``: the digest that the archive gives, and the two parts of the block."""
+    field, parts = records["headers"], F.split("content", "\r\n\r\n", 2)
     return records.where(field["warc-type"] == "response").select(
         field["warc-record-id"].alias("record_id"), field["warc-target-uri"].alias("url"),
-        field["warc-date"].alias("date"), F.get(F.split("content", "\r\n\r\n", 2), F.lit(1)).alias("html"))
+        field["warc-date"].alias("date"), field["warc-payload-digest"].alias("payload_digest"),
+        parts[0].alias("http_header"), F.get(parts, F.lit(1)).alias("html"))
 
 
 def page_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def test_files_come_back_as_written(spark, tmp_out):
         for kind, block in (("warcinfo", "software: none\r\n"), ("response", body)):
             f.write(gzip.compress(record.format(kind, len(block.encode()), block).encode()))
     crawled = responses(read_records(spark, tmp_out + "/crawl.warc.gz"))
-    assert [tuple(r) for r in crawled.collect()] == [("<urn:uuid:1>", "http://a/", "2024-01-02T03:04:05Z", PAGE)]
+    assert [tuple(r) for r in crawled.collect()] == [
+        ("<urn:uuid:1>", "http://a/", "2024-01-02T03:04:05Z", None, "HTTP/1.1 200 OK\r\nContent-Type: text/html", PAGE)]
     made = derive_records(crawled, key="url")
     write_records(made, tmp_out + "/derived", "2024-02-01T00:00:00Z")
     back = {r.headers["warc-type"]: r for r in read_records(spark, tmp_out + "/derived").collect()}
@@ -58,3 +59,18 @@ def test_files_come_back_as_written(spark, tmp_out):
         assert headers["warc-refers-to"] == "<urn:uuid:1>" and headers["warc-record-id"] == r.record_id
         assert headers["warc-refers-to-date"] == "2024-01-02T03:04:05Z"
         assert headers["warc-payload-digest"] == sha1(PAGE) and headers["warc-target-uri"] == "http://a/"
+
+
+def test_headers_and_digest_of_the_archive_are_kept(spark, tmp_out):
+    # A made-up response in Latin-1, whose digest cannot be told from the decoded text.
+    page = "<p>caf\u00e9</p>".encode("latin-1")
+    known = "sha1:" + base64.b32encode(hashlib.sha1(page).digest()).decode()
+    block = b"HTTP/1.1 404 Not Found\r\nServer: none\r\nX-Note: a: b\r\n\r\n" + page
+    with open(tmp_out + "/crawl.warc", "wb") as f:
+        f.write((f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Payload-Digest: {known}\r\n"
+                 f"Content-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n")
+    made = derive_records(responses(read_records(spark, tmp_out + "/crawl.warc")), key="record_id").collect()
+    assert [r.payload_digest for r in made] == [known, known]
+    content = next(r.content for r in made if r.record_type == "metadata")
+    assert content.startswith("status: 404\r\nhttp-header: HTTP/1.1 404 Not Found\r\nhttp-header: Server: none\r\n"
+                              f"http-header: X-Note: a: b\r\npayload-digest: {known}\r\n")
