@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ from strata.llm.arrow import add_columns
 from strata.session import read_table
 
 VERSION = "WARC/1.0"
+#: What cuts files into pieces, and how the first piece of a record goes on (or begins a file).
+CUT = "\nWARC/1."
+FIRST = re.compile(rb"(?:WARC/1\.)?[01]\r\n")
 UNSEEN = re.compile(r"<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.I | re.S)
 BREAK = re.compile(r"\s*</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|"
                    r"title|blockquote|pre|hr|body|head|html)\b[^>]*>\s*", re.I)
@@ -122,16 +126,32 @@ def write_records(records: DataFrame, path: str, created: str) -> None:
         .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
+def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put records together again that were cut at a line like ``WARC/1.1 is a format``."""
+    held: list[bytes] = []
+    for batch in batches:
+        whole = []
+        for piece in batch.column(0).to_pylist():
+            if held and FIRST.match(piece):
+                whole.append(CUT.encode().join(held))
+                held = []
+            held.append(piece)
+        yield pa.RecordBatch.from_arrays([pa.array(whole, pa.binary())], names=["value"])
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array([CUT.encode().join(held)], pa.binary())], names=["value"])
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``(headers, content)`` of the records in WARC files, gzipped or plain: a map of the
-    header fields by lower-case name, and the block as text. A block may not hold the line
-    that begins a record."""
+    """``(headers, content)`` of the records in WARC files of version 1.0 or 1.1, gzipped or
+    plain: a map of the header fields by lower-case name, and the block as text. A block may
+    not hold the line that begins a record."""
     parts = F.split("value", "\r\n\r\n", 2)
     lines = F.filter(F.split(parts[0], "\r\n"), lambda x: F.contains(x, F.lit(":")))
     headers = F.map_from_entries(F.transform(lines, lambda x: F.struct(
         F.lower(F.substring_index(x, ":", 1)), F.trim(F.regexp_replace(x, "^[^:]*:", "")))))
-    return spark.read.option("lineSep", VERSION + "\r\n").text(path).where("value <> ''") \
-        .select(headers.alias("headers"), F.regexp_replace(parts[1], r"\r\n\r\n$", "").alias("content"))
+    pieces = spark.read.option("lineSep", CUT).text(path).select(F.col("value").cast("binary"))
+    return pieces.mapInArrow(_join_pieces, "value binary").select(F.col("value").cast("string")) \
+        .select(headers.alias("headers"), F.regexp_replace(parts[1], r"\r\n\r\n?\z", "").alias("content"))
 
 
 def responses(records: DataFrame) -> DataFrame:

@@ -74,3 +74,15 @@ def test_headers_and_digest_of_the_archive_are_kept(spark, tmp_out):
     content = next(r.content for r in made if r.record_type == "metadata")
     assert content.startswith("status: 404\r\nhttp-header: HTTP/1.1 404 Not Found\r\nhttp-header: Server: none\r\n"
                               f"http-header: X-Note: a: b\r\npayload-digest: {known}\r\n")
+
+
+def test_both_versions_are_read(spark, tmp_out):
+    # Made-up records; one block has lines that look like the beginning of a record.
+    blocks = ["first", "a\r\n\r\nWARC/1.1 is a format\nWARC/1.", "", "HTTP/1.1 204 No Content\r\n\r\n", "last\r\n"]
+    for version in ("1.0", "1.1"):
+        with open(f"{tmp_out}/{version}.warc.gz", "wb") as f:
+            for i, block in enumerate(blocks):
+                f.write(gzip.compress((f"WARC/{version}\r\nWARC-Type: resource\r\nWARC-Record-ID: {version}-{i}\r\n"
+                                       f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n").encode()))
+    found = {r.headers["warc-record-id"]: r.content for r in read_records(spark, tmp_out).collect()}
+    assert found == {f"{v}-{i}": block for v in ("1.0", "1.1") for i, block in enumerate(blocks)}
