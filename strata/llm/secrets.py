@@ -33,8 +33,17 @@ BASE_RULES = [
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
 ]
+#: A line break in a key, as such or escaped as in JSON.
+BREAK = r"(?:\s|\\+[nr])"
+#: Header lines may come before the key data. Without an END line, the data are lines of at
+#: least 40 characters and a shorter last one, so that prose after them is left alone.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"(?:{BREAK}*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+"
+    r"(?:[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|(?:{BREAK}*+[A-Za-z0-9+/=]{{40,}}+)++(?:{BREAK}++[A-Za-z0-9+/]++={{0,2}}+(?![^\r\n\\\"']))?+)")
 RULES = BASE_RULES + [
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,30}PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 ]
