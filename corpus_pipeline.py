@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.bpe import encode_texts, read_ranks
+from strata.llm.bpe import decode_tokens, encode_texts, read_ranks
 from strata.llm.language import UNDETERMINED, identify_language, train_language_model
 from strata.llm.mixing import mix_sources
 from strata.llm.secrets import add_secrets, redact
@@ -58,9 +58,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document, ready for training."""
+    """The token ids of every document, ready for training, and a digest of the bytes they
+    decode to, which is that of the text if nothing was lost."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return encode_texts(docs, ranks, keep=["doc_id", "lang", "source"]).drop("token_starts")
+    kept = ["doc_id", "lang", "source", "token_ids"]
+    encoded = encode_texts(docs, ranks, keep=kept[:-1])
+    return decode_tokens(encoded, ranks, keep=kept).select(*kept, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [("language", keep_known_languages), ("near duplicates", drop_near_duplicates),
