@@ -10,8 +10,12 @@ characters split between tokens come back whole.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +31,11 @@ from strata.session import read_table
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Distinct pieces a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Pieces given to the tokenizer at once; its results take far more memory than the ids.
 TOGETHER = 10_000
+#: Characters of a text that are cut into pieces at once, and tokens that are hashed at once.
+WINDOW = 1 << 20
 
 
 @lru_cache
@@ -68,63 +74,57 @@ def build_tokenizer(ranks: dict[bytes, int]) -> str:
     return made.to_str()
 
 
-def take_runs(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The runs ``flat[start:start + size]``, one after the other."""
-    ends = np.cumsum(sizes)
-    return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-
-
 def offsets(sizes: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
 
 
+def split_pieces(text: str, window: int = WINDOW) -> Iterator[list[str]]:
+    """The pieces of a text, some at a time. Where a window ends within the text, its last two
+    pieces may go on behind it (a contraction is cut into two), so the next one begins there."""
+    find = regex.compile(SPLIT).findall
+    at, size = 0, window
+    while at + size < len(text):
+        pieces = find(text, at, at + size)[:-2]
+        if pieces:
+            yield pieces
+            at += sum(map(len, pieces))
+            size = window
+        else:
+            size *= 2
+    yield find(text, at)
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once."""
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.split = regex.compile(SPLIT).findall
-        self.forget()
-
-    def forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.at = np.zeros(0, np.int32)
-        self.sizes = np.zeros(0, np.int64)
-        self.starts = np.zeros(0, np.int64)
-
-    def learn(self, pieces: list[str]) -> None:
-        made = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        sizes = np.array([len(m) for m in made], np.int64)
-        self.codes.update(zip(pieces, range(len(self.codes), len(self.codes) + len(pieces))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, *(np.array(m.ids, np.int32) for m in made)])
-        self.at = np.concatenate(
-            [self.at, *(np.array([s for s, _ in m.offsets], np.int32) for m in made)])
-
-    def encode(self, values: pa.Array) -> list[pa.Array]:
-        """For each text its ids and the character at which each token starts."""
-        pieces: list[str] = []
-        ends = [0]
-        for text in values.to_pylist():
-            pieces.extend(self.split(text or ""))
-            ends.append(len(pieces))
-        if len(self.codes) > REMEMBERED:
-            self.forget()
-        new = list(set(pieces).difference(self.codes))
-        for k in range(0, len(new), TOGETHER):
-            self.learn(new[k:k + TOGETHER])
-        code = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
-        sizes, starts = self.sizes[code], self.starts[code]
-        tokens = np.concatenate([[0], np.cumsum(sizes)])[ends]
-        chars = np.concatenate([[0], np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))])
-        begun = chars[:-1] - np.repeat(chars[ends[:-1]], np.diff(ends))
-        lists = pa.array(tokens.astype(np.int32))
-        return [pa.ListArray.from_arrays(lists, take_runs(self.ids, starts, sizes)),
-                pa.ListArray.from_arrays(lists, (take_runs(self.at, starts, sizes)
-                                                 + np.repeat(begun, sizes)).astype(np.int32))]
+        self.ids: dict[str, bytes] = {}  # as 32-bit numbers, as the starts
+        self.starts: dict[str, bytes] = {}
+
+    def learn(self, pieces: set[str]) -> None:
+        if len(self.ids) > REMEMBERED:
+            self.ids.clear()
+            self.starts.clear()
+        for new in batched(pieces.difference(self.ids), TOGETHER):
+            for piece, made in zip(new, self.tokenizer.encode_batch(list(new), add_special_tokens=False)):
+                self.ids[piece] = array("i", made.ids).tobytes()
+                self.starts[piece] = array("i", [s for s, _ in made.offsets]).tobytes()
+
+    def encode(self, text: str, with_starts: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text and, on request, the character at which each token starts."""
+        ids, starts, done = [b""], [np.zeros(0, np.int32)], 0
+        for pieces in split_pieces(text):
+            self.learn(set(pieces))
+            own = list(map(self.ids.__getitem__, pieces))
+            ids.append(b"".join(own))
+            if with_starts:
+                ends = done + np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+                within = np.frombuffer(b"".join(map(self.starts.__getitem__, pieces)), np.int32)
+                starts.append(within + np.repeat(ends[:-1], [len(i) // 4 for i in own]))
+                done = ends[-1]
+        return np.frombuffer(b"".join(ids), np.int32), np.concatenate(starts)
 
 
 @lru_cache(maxsize=2)
@@ -132,41 +132,69 @@ def _encoder(tokenizer: str) -> PieceEncoder:
     return PieceEncoder(tokenizer)
 
 
+def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes of every token by id: its characters, taken back to the bytes they stand for."""
+    byte = {c: b for b, c in byte_characters().items()}
+    made = [b""] * (max(tokenizer.get_vocab().values(), default=-1) + 1)
+    for token, number in tokenizer.get_vocab().items():
+        made[number] = bytes(map(byte.__getitem__, token))
+    return made
+
+
+def digest(words: list[bytes], ids: np.ndarray, between: bytes = b"") -> str:
+    """SHA-256 of the words that stand for ``ids``, joined by ``between``."""
+    made = hashlib.sha256()
+    for k in range(0, len(ids), WINDOW):
+        made.update(between if k else b"")
+        made.update(between.join(map(words.__getitem__, ids[k:k + WINDOW].tolist())))
+    return made.hexdigest()
+
+
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
-                 keep: list[str] | None = None) -> DataFrame:
-    """Add ``token_ids`` and ``token_starts``, the character (from 0) where each token
-    starts; tokens within one character share it. Special tokens' names in a text are plain
-    text. A null text has no tokens."""
+                 keep: list[str] | None = None, with_starts: bool = False,
+                 with_digests: bool = False) -> DataFrame:
+    """Add ``token_ids``. Special tokens' names in a text are plain text; a null text has no
+    tokens.
+
+    ``with_starts`` adds ``token_starts``, the character (from 0) where each token starts;
+    tokens within one character share it. ``with_digests`` adds SHA-256 digests of the ids
+    (``ids_sha256``; decimal, joined by spaces) and of the bytes they decode to
+    (``decoded_sha256``), made in the same pass.
+    """
     tokenizer = df.sparkSession.sparkContext.broadcast(build_tokenizer(ranks))
-    return add_columns(df, text, "token_ids array<int>, token_starts array<int>",
-                       lambda: _encoder(tokenizer.value).encode, keep)
+    fields = ["token_ids array<int>"] + ["token_starts array<int>"] * with_starts \
+        + ["ids_sha256 string", "decoded_sha256 string"] * with_digests
+
+    def start():
+        encoder = _encoder(tokenizer.value)
+        decoded = token_bytes(encoder.tokenizer) if with_digests else []
+        decimal = [str(i).encode() for i in range(len(decoded))]
+
+        def encode(values: pa.Array) -> list[pa.Array]:
+            made = [encoder.encode(t.as_py() or "", with_starts) for t in values]
+            lists = offsets(np.array([len(ids) for ids, _ in made]))
+            columns = [pa.ListArray.from_arrays(lists, np.concatenate(part))
+                       for part in list(zip(*made))[:1 + with_starts]]
+            if with_digests:
+                columns.append(pa.array([digest(decimal, ids, b" ") for ids, _ in made]))
+                columns.append(pa.array([digest(decoded, ids) for ids, _ in made]))
+            return columns
+
+        return encode
+
+    return add_columns(df, text, ", ".join(fields), start, keep)
 
 
 def decode_tokens(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids",
                   keep: list[str] | None = None) -> DataFrame:
     """Add ``decoded``, the bytes of the tokens in ``ids``, which are the text's UTF-8 bytes
     if the ids are those of a whole text. A null list gives no bytes."""
-    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    tokenizer = df.sparkSession.sparkContext.broadcast(build_tokenizer(ranks))
 
     def start():
-        tokens = sorted(shared.value, key=shared.value.__getitem__)
-        number = np.full(max(shared.value.values()) + 1, -1)
-        number[[shared.value[t] for t in tokens]] = np.arange(len(tokens))
-        flat = np.frombuffer(b"".join(tokens), np.uint8)
-        length = np.array([len(t) for t in tokens])
-        begin = np.cumsum(length) - length
-
-        def decode(values: pa.Array) -> list[pa.Array]:
-            code = number[values.flatten().to_numpy()]
-            counts = np.diff(values.offsets.to_numpy()) if not values.null_count else \
-                np.array([len(v or ()) for v in values.to_pylist()])
-            sizes = length[code]
-            ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
-            data = take_runs(flat, begin[code], sizes)
-            return [pa.Array.from_buffers(pa.binary(), len(values), [
-                None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])]
-
-        return decode
+        word = token_bytes(Tokenizer.from_str(tokenizer.value)).__getitem__
+        return lambda values: [pa.array(
+            [b"".join(map(word, v.as_py() or ())) for v in values], pa.binary())]
 
     return add_columns(df, ids, "decoded binary", start, keep)
 
@@ -176,8 +204,6 @@ def token_digests(spark: SparkSession, data_dir: str, folder: str | None = None)
     digests of the ids (decimal, joined by spaces) and of the decoded bytes. ``folder``
     holds the rank file and defaults to the environment's ``TOKENIZER_DIR``."""
     ranks = read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks, keep=["doc_id"])
-    return decode_tokens(encoded, ranks, keep=["doc_id", "token_ids"]).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks, keep=["doc_id"], with_digests=True)
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          "ids_sha256", "decoded_sha256")

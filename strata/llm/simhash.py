@@ -81,6 +81,22 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
                   ).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
 
 
+def label_near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id",
+                          keep: tuple[str, ...] = ("doc_id",), width: int = 3,
+                          max_distance: int = 2) -> DataFrame:
+    """The columns ``keep`` of every row with its fingerprint ``fp``, the ``label`` of its group
+    (a fingerprint in it) and the group's smallest ``key`` as ``component_id``."""
+    rows = checkpointed(add_fingerprint(df, text, width, keep=[*keep]))
+    distinct = checkpointed(rows.groupBy("fp").agg(F.min(key).alias("least")))
+    labels = connected_components(close_pairs(distinct, max_distance))
+    named = distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left") \
+        .withColumn("label", F.coalesce("label", "fp"))
+    groups = checkpointed(named.join(
+        named.groupBy("label").agg(F.min("least").alias("component_id")), "label")
+        .select("fp", "label", "component_id"))
+    return rows.join(groups, "fp").select(*keep, "fp", "label", "component_id")
+
+
 def group_near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id",
                           width: int = 3, max_distance: int = 2) -> DataFrame:
     """``(key, fingerprint, component_id)`` for every row of ``df``.
@@ -90,15 +106,7 @@ def group_near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id"
     with a null key link like others but name no group (null if a group has no other).
     Repeated rows stay.
     """
-    rows = checkpointed(add_fingerprint(df, text, width, keep=[key]))
-    distinct = checkpointed(rows.groupBy("fp").agg(F.min(key).alias("least")))
-    labels = connected_components(close_pairs(distinct, max_distance))
-    named = distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left") \
-        .withColumn("label", F.coalesce("label", "fp"))
-    groups = checkpointed(named.join(
-        named.groupBy("label").agg(F.min("least").alias("component_id")), "label")
-        .select("fp", "component_id"))
-    return rows.join(groups, "fp").select(
+    return label_near_duplicates(df, text, key, (key,), width, max_distance).select(
         key, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
