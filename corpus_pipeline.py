@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.bpe import decode_tokens, encode_texts, read_ranks
+from strata.llm.bpe import encode_texts, read_ranks
 from strata.llm.language import UNDETERMINED, identify_language, train_language_model
 from strata.llm.mixing import mix_sources
 from strata.llm.secrets import add_secrets, redact
-from strata.llm.simhash import group_near_duplicates
-from strata.session import read_table, scratch_path
+from strata.llm.simhash import label_near_duplicates
+from strata.session import checkpointed, read_table, scratch_path
 
 #: Texts whose language is less certain than this are rejected.
 LEAST_CERTAIN = 0.5
@@ -31,13 +31,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id. Rows that
-    repeat an id are one document; those without an id cannot be told apart and stay."""
-    groups = group_near_duplicates(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_first", first) \
-        .where(F.col("doc_id").isNull() | (F.col("_first") == 1)).select(docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    A document is told by its id and its text, so an id given to different texts loses none
+    of them. Of rows that agree in both, the first by their other columns stays.
+    """
+    known = docs.withColumn("_content", F.xxhash64("text"))
+    rows = label_near_duplicates(known, keep=("doc_id", "_content")) \
+        .groupBy("label", "doc_id", "_content").agg(F.count(F.lit(1)).alias("times"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_content", "times")).alias("first")
+    chosen = checkpointed(rows.groupBy("label").agg(first).select("first.*"))
+
+    def found(keys: DataFrame) -> DataFrame:
+        k = keys.alias("k")
+        same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._content") == F.col("k._content"))
+        return known.alias("d").join(k, same, "left_semi")
+
+    kept = found(chosen.where("times = 1")).select(docs.columns)
+    repeated = chosen.where("times > 1")
+    if repeated.isEmpty():
+        return kept
+    row = F.struct(docs.columns)
+    one = checkpointed(found(repeated)).groupBy("doc_id", "_content").agg(
+        F.min_by(row, F.to_json(row)).alias("_row"))
+    return kept.union(one.select("_row.*"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,9 +78,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document, ready for training, and a digest of the bytes they
     decode to, which is that of the text if nothing was lost."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    kept = ["doc_id", "lang", "source", "token_ids"]
-    encoded = encode_texts(docs, ranks, keep=kept[:-1])
-    return decode_tokens(encoded, ranks, keep=kept).select(*kept, F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_texts(docs, ranks, keep=["doc_id", "lang", "source"], with_digests=True).drop("ids_sha256")
 
 
 STAGES = [("language", keep_known_languages), ("near duplicates", drop_near_duplicates),
