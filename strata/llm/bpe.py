@@ -31,7 +31,7 @@ from strata.session import read_table
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Distinct pieces a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Pieces given to the tokenizer at once; its results take far more memory than the ids.
 TOGETHER = 10_000
 #: Characters of a text that are cut into pieces at once, and tokens that are hashed at once.
@@ -95,11 +95,13 @@ def split_pieces(text: str, window: int = WINDOW) -> Iterator[list[str]]:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, each distinct piece once."""
+    """Encodes texts piece by piece, each distinct piece once; ``with_starts`` also gives the
+    character at which each token starts."""
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, with_starts: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.with_starts = with_starts
         self.ids: dict[str, bytes] = {}  # as 32-bit numbers, as the starts
         self.starts: dict[str, bytes] = {}
 
@@ -110,16 +112,17 @@ class PieceEncoder:
         for new in batched(pieces.difference(self.ids), TOGETHER):
             for piece, made in zip(new, self.tokenizer.encode_batch(list(new), add_special_tokens=False)):
                 self.ids[piece] = array("i", made.ids).tobytes()
-                self.starts[piece] = array("i", [s for s, _ in made.offsets]).tobytes()
+                if self.with_starts:
+                    self.starts[piece] = array("i", [s for s, _ in made.offsets]).tobytes()
 
-    def encode(self, text: str, with_starts: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a text and, on request, the character at which each token starts."""
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and starts (none unless asked for) of a text."""
         ids, starts, done = [b""], [np.zeros(0, np.int32)], 0
         for pieces in split_pieces(text):
             self.learn(set(pieces))
             own = list(map(self.ids.__getitem__, pieces))
             ids.append(b"".join(own))
-            if with_starts:
+            if self.with_starts:
                 ends = done + np.cumsum([0, *map(len, pieces)], dtype=np.int32)
                 within = np.frombuffer(b"".join(map(self.starts.__getitem__, pieces)), np.int32)
                 starts.append(within + np.repeat(ends[:-1], [len(i) // 4 for i in own]))
@@ -128,8 +131,8 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer)
+def _encoder(tokenizer: str, with_starts: bool) -> PieceEncoder:
+    return PieceEncoder(tokenizer, with_starts)
 
 
 def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
@@ -166,12 +169,12 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
         + ["ids_sha256 string", "decoded_sha256 string"] * with_digests
 
     def start():
-        encoder = _encoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value, with_starts)
         decoded = token_bytes(encoder.tokenizer) if with_digests else []
         decimal = [str(i).encode() for i in range(len(decoded))]
 
         def encode(values: pa.Array) -> list[pa.Array]:
-            made = [encoder.encode(t.as_py() or "", with_starts) for t in values]
+            made = [encoder.encode(t.as_py() or "") for t in values]
             lists = offsets(np.array([len(ids) for ids, _ in made]))
             columns = [pa.ListArray.from_arrays(lists, np.concatenate(part))
                        for part in list(zip(*made))[:1 + with_starts]]
