@@ -11,7 +11,7 @@ group of all documents is ever paired. Both tests run inside the join.
 
 from __future__ import annotations
 
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +21,21 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrow import add_columns
 from strata.llm.components import connected_components
+from strata.llm.shingles import shingle_hashes
 from strata.session import checkpointed, read_table
 
-SEED = 42
 PIVOTS = 16
 #: Shingles whose bits are counted at once.
 CHUNK = 1 << 15
 
 
 def _fingerprint(text: bytes | None, width: int) -> int:
-    words = (text or b"").lower().split()  # of bytes: A-Z only, ASCII white space only
-    if not words:
-        return 0
-    size = max(1, len(words) - width + 1)
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(width)))) \
-        if len(words) >= width else [b" ".join(words)]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64, size)
-    ones = sum(np.unpackbits(hashes[k:k + CHUNK].view(np.uint8).reshape(-1, 8), axis=1,
-                             bitorder="little").sum(axis=0, dtype=np.int64)
-               for k in range(0, size, CHUNK))
+    ones, size = np.zeros(64, np.int64), 0
+    for hashes in shingle_hashes(text, width):
+        size += len(hashes)
+        for k in range(0, len(hashes), CHUNK):
+            bits = np.unpackbits(hashes[k:k + CHUNK].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+            ones += bits.sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > size, bitorder="little").view(np.int64)[0])
 
 
