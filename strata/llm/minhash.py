@@ -6,9 +6,10 @@ difference. Each chunk is therefore indexed once for every value that may be wro
 values, and all such pairs meet under an equal key. At a similarity of 0.8 a pair is missed with
 a chance of about 2 in 100,000, and less above. Links are confirmed on the full sets.
 
-Equal sets are one node. Documents under one key are not all paired: in every round each meets one
-document of its key, and those that are already in one group need not meet any more. Once few
-pairs of different groups are left, all of them are looked at, so no link between groups is lost.
+Equal sets are one node. Where many documents share keys, they are not all paired: in every round
+each meets one document of its key, and those that are then in one group need not meet any more.
+Once few pairs of different groups are left, all of them are looked at, so no link between groups
+is lost.
 """
 
 from __future__ import annotations
@@ -28,13 +29,16 @@ CHUNKS = 8
 WIDTH = 5
 VALUES = CHUNKS * WIDTH
 #: Signatures that differ in more values are not compared: with a similarity of 0.8, one in
-#: 30 million pairs does.
-MOST_DIFFERENT = 23
+#: 50,000 pairs does.
+MOST_DIFFERENT = 19
 #: Hashes that are mixed at once.
 TOGETHER = 1 << 14
 _MIX = np.array([[xxhash.xxh64_intdigest(f"{kind} {i}") for i in range(VALUES)] for kind in ("xor", "times")],
                 np.uint64)[:, :, None] | np.uint64(1)
 KEY = ["chunk", "bits"]
+#: Pairs to look at for each row of the index, on average; where there are more, groups are joined
+#: first.
+PAIRS = 128
 
 
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
@@ -119,26 +123,26 @@ def _find_links(members: DataFrame, sets: _Sets) -> DataFrame:
     """Links that join all nodes which similar pairs under any key of ``members`` join."""
     links = members.sparkSession.createDataFrame([], "a long, b long")
     rows = members.withColumn("label", F.col("node"))
-    turn = 0
+    turn, joined = 0, True
     while True:
-        turn += 1
+        # Of two nodes with different labels, one has not the main label of their key. That is the
+        # smallest, which is likely that of the largest group.
+        mains = rows.groupBy(*KEY).agg(F.min("label").alias("main"), F.max("label").alias("hi"),
+                                       F.count("*").alias("size"))
+        others = rows.join(mains.where("main < hi").drop("hi"), KEY).where("label != main")
+        work = others.agg(F.sum("size")).first()[0] or 0
+        if work <= PAIRS * rows.count() or not joined:
+            break
         # Each meets one other of its key, which has then met all and can go.
+        turn += 1
         hub = F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(turn)))
         hubs = rows.groupBy(*KEY).agg(hub.alias("hub"), F.min("label").alias("lo"), F.max("label").alias("hi"))
         met = rows.join(hubs.where("lo < hi").select(*KEY, "hub"), KEY).where("node != hub.node")
         found = sets.confirm(met.where("label != hub.label").select(*_pair("node", "hub.node")))
+        joined = not found.isEmpty()
         links = checkpointed(links.union(found))
-        labels = connected_components(links)
-        rows = checkpointed(met.select(*KEY, "node").join(labels, "node", "left")
+        rows = checkpointed(met.select(*KEY, "node").join(connected_components(links), "node", "left")
                             .withColumn("label", F.coalesce("label", "node")))
-        # What is left are pairs of different labels; in each, one has not the main label.
-        main = F.min_by("label", F.xxhash64("node", F.lit(turn)))
-        mains = rows.groupBy(*KEY).agg(main.alias("main"), F.count("*").alias("size"),
-                                       F.min("label").alias("lo"), F.max("label").alias("hi"))
-        others = rows.join(mains.where("lo < hi").select(*KEY, "main", "size"), KEY).where("label != main")
-        work, size = others.agg(F.sum("size")).first()[0] or 0, rows.count()
-        if work <= 4 * size or found.isEmpty():
-            break
     a, b = others.alias("a"), rows.alias("b")
     rest = a.join(b, KEY).where((F.col("a.label") != F.col("b.label"))
                                 & ((F.col("b.label") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))))
