@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.colour import lab_sql, lab_statement
+from strata.session import checkpointed
 
 SEED = 123
 TRAIN_FRACTION = 0.75
@@ -113,11 +114,18 @@ def index_labels(df: DataFrame, col: str = "word", out: str = "label") -> DataFr
 def label_index(df: DataFrame, col: str = "word") -> DataFrame:
     """``(word, label, count)``: words numbered most frequent first, ties by word.
 
-    The ranking window runs over the aggregated words only (one row per distinct word).
+    The distinct words are sorted by range over all tasks; each is numbered within its
+    partition, behind all words of the partitions before. Only the partitions' sizes meet in
+    one task.
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    w = Window.orderBy(F.col("count").desc(), F.col(col).asc())
-    return counts.select(col, (F.row_number().over(w) - 1).cast("int").alias("label"), "count")
+    order = [F.col("count").desc(), F.col(col).asc()]
+    laid = checkpointed(counts.repartitionByRange(*order).sortWithinPartitions(*order)
+                        .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    parts = laid.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    return laid.join(parts.select("_part", (before - F.col("_first")).alias("_shift")), "_part").select(
+        col, (F.col("_row") + F.col("_shift")).cast("int").alias("label"), "count")
 
 
 def weighted_f1(predictions: DataFrame, label: str = "label",
@@ -285,13 +293,15 @@ def forecast_next_day(model: PipelineModel, highs: DataFrame) -> DataFrame:
 def next_day_inputs(highs: DataFrame) -> DataFrame:
     """Per station: the day after its latest reading and that reading as yesterday's high.
 
-    The latest reading counts even if it lacks coordinates, which are the station's own;
-    stations without latitude, longitude or elevation give no row.
+    The place is that of the latest reading with all coordinates, so that a station that moved
+    is never put where it was not; stations without such a reading give no row.
     """
-    place = ["latitude", "longitude", "elevation"]
+    place = F.struct("latitude", "longitude", "elevation")
+    whole = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("elevation").isNotNull()
     last = highs.groupBy("station").agg(
-        F.struct(*[F.max(c).alias(c) for c in place], F.max_by("tmax", "date").alias("tmax")).alias("_l"),
-        F.max("date").alias("_last")).dropna(subset=[f"_l.{c}" for c in place])
+        F.max(F.when(whole, F.struct("date", place.alias("place")))).alias("_at"),
+        F.max(F.struct("date", "tmax")).alias("_r")).where("_at is not null").select(
+        "station", F.col("_r.date").alias("_last"), F.struct("_at.place.*", "_r.tmax").alias("_l"))
     nxt = F.date_add("_last", 1)
     return last.select("station", nxt.alias("date"),
                        F.col("_l.latitude").alias("latitude"),

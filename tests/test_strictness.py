@@ -58,3 +58,20 @@ def test_forecast_starts_from_the_latest_reading(spark):
                                         "elevation double, tmax double")
     found = ml.next_day_inputs(highs).select("station", "date", F.col("yesterday_tmax")).collect()
     assert [tuple(r) for r in found] == [("s", dt.date(2014, 1, 6), 7.0)]
+
+
+def test_numbers_in_text_fields_are_the_fields_own(spark):
+    lines = ['{"created_utc":1.50,"z":{"created_utc":1.5}}', '{"z":[{"created_utc":15e-1}],"created_utc":1.50}',
+             '{"body":"\\"created_utc\\": 1.5 \\\\","created_utc":1.50,"id":-0.10}']
+    found = comments.comment_records(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
+    assert [r.created_utc for r in found] == ["1.50"] * 3
+    assert found[2].id == "-0.10" and found[2].body == '"created_utc": 1.5 \\'
+
+
+def test_a_moved_station_is_forecast_where_it_was_last(spark):
+    highs = spark.createDataFrame(
+        [("a", dt.date(2014, 1, 1), 50.0, 1.0, 10.0, 3.0), ("a", dt.date(2014, 1, 2), 40.0, 2.0, 5.0, 4.0),
+         ("a", dt.date(2014, 1, 3), 60.0, None, None, 7.0), ("b", dt.date(2014, 1, 3), 60.0, None, 1.0, 7.0)],
+        "station string, date date, latitude double, longitude double, elevation double, tmax double")
+    assert [tuple(r) for r in ml.next_day_inputs(highs).collect()] == \
+        [("a", dt.date(2014, 1, 4), 40.0, 2.0, 5.0, 4, 7.0)]
