@@ -106,6 +106,19 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif job == "host-sessions":
         req = logs.parse_access_logs(files.read_text(spark, args.input))
         files.write_json(logs.host_sessions(req, args.gap), args.output)
+    elif job == "page-transitions":
+        req = logs.parse_access_logs(files.read_text(spark, args.input))
+        files.write_json(logs.page_transitions(req, args.gap), args.output)
+    elif job == "distinct-hosts":
+        log_jobs.store_daily_hosts(files.read_text(spark, args.input), args.stored)
+        files.write_json(logs.distinct_hosts_by_range(spark.read.parquet(args.stored)), args.output)
+    elif job == "author-retention":
+        files.write_json(comments.author_retention(files.read_text(spark, args.input)), args.output)
+    elif job == "sales-report":
+        files.write_json(orders.sales_report(*_order_tables(spark, args.input)), args.output)
+    elif job == "link-cores":
+        lines = files.read_text(spark, args.input)
+        files.write_json(graph.core_depths(graph.graph_nodes(lines), graph.adjacency_to_edges(lines)), args.output)
     elif job == "log-correlation":
         req = logs.parse_access_logs(files.read_text(spark, args.input))
         _write_row(logs.traffic_correlation(req, with_sums=True), args.output)
@@ -178,6 +191,13 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif job == "fill-highs":
         highs = _read(spark, args.input, args.input_format, DAILY_HIGHS_SCHEMA)
         files.write_json(ml.fill_missing_highs(highs), args.output)
+    elif job == "tmax-later":
+        highs = _read(spark, args.input, args.input_format, DAILY_HIGHS_SCHEMA)
+        files.write_json(model_jobs.later_scores(highs, args.model, args.max_iter), args.output)
+    elif job == "tmax-score":
+        highs = _read(spark, args.input, args.input_format, DAILY_HIGHS_SCHEMA)
+        rows = ml.complete_rows(ml.previous_day_features(highs), ml.TMAX_FEATURES)
+        files.write_json(model_jobs.monthly_scores(rows, args.model), args.output)
     elif job == "tmax-forecast":
         from pyspark.ml import PipelineModel
         highs = _read(spark, args.input, args.input_format, DAILY_HIGHS_SCHEMA)
@@ -229,6 +249,13 @@ def parser() -> argparse.ArgumentParser:
         "--k", type=int, default=10, help="places a day")
     job("host-sessions", "visits of each host").add_argument(
         "--gap", type=int, default=30, help="minutes without a request that end a visit")
+    job("page-transitions", "steps from page to page within visits").add_argument(
+        "--gap", type=int, default=30, help="minutes without a request that end a visit")
+    job("distinct-hosts", "different hosts in every range of days (input: new log lines only)").add_argument(
+        "--stored", required=True, help="table of daily summaries that the new lines are added to")
+    job("author-retention", "comment authors who come back, by week")
+    job("sales-report", "sales by month and brand with totals")
+    job("link-cores", "depth of every page in the dense core of a link graph")
     job("log-correlation", "requests vs bytes per host from raw logs")
     den = job("denormalize-orders", "orders with part names, keyed by order")
     den.add_argument("--append", action="store_true",
@@ -269,6 +296,12 @@ def parser() -> argparse.ArgumentParser:
         m.add_argument("--max-iter", type=int, default=1000 if "colour" in name else 100)
     job("fill-highs", "daily highs without gaps").add_argument(
         "--input-format", default="csv", choices=["csv", "parquet"])
+    for name, text_help in (("tmax-later", "fit on earlier readings, save, and score later ones by month"),
+                            ("tmax-score", "score a saved daily-high model on another file by month")):
+        scored = job(name, text_help)
+        scored.add_argument("--model", required=True)
+        scored.add_argument("--input-format", default="csv", choices=["csv", "parquet"])
+        scored.add_argument("--max-iter", type=int, default=100)
     fc = job("tmax-forecast", "forecast the day after each station's last reading")
     fc.add_argument("--model", required=True)
     fc.add_argument("--input-format", default="csv", choices=["csv", "parquet"])

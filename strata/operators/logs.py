@@ -142,3 +142,48 @@ def host_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     daily = _merge_visits(seconds, ["host", "day"], gap)
     return _merge_visits(daily, ["host"], gap).select(
         "host", "session_start", "session_end", "requests", "total_bytes")
+
+
+def page_transitions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``(from_path, to_path, steps, share)``: how often a visitor went from one page to another,
+    and the part that these are of all steps from the first.
+
+    A host's requests go by time, then path; two successive ones at most ``gap_minutes`` apart are
+    a step. Requests are put in order within each day of a host, and the days then joined by their
+    first and last requests only, so a crawler's requests never meet in one task.
+    """
+    at = F.struct("datetime", "path")
+    daily = requests.where(F.col("datetime").isNotNull()).select(
+        "host", F.to_date("datetime").alias("day"), at.alias("at"))
+    inside = daily.select("at", F.lead("at").over(Window.partitionBy("host", "day").orderBy("at")).alias("next"))
+    ends = daily.groupBy("host", "day").agg(F.min("at").alias("first"), F.max("at").alias("at"))
+    across = ends.select("at", F.lead("first").over(Window.partitionBy("host").orderBy("day")).alias("next"))
+    near = F.col("next.datetime") <= F.col("at.datetime") + F.make_dt_interval(mins=F.lit(gap_minutes))
+    steps = checkpointed(inside.union(across).where(near)
+                         .groupBy(F.col("at.path").alias("from_path"), F.col("next.path").alias("to_path"))
+                         .agg(F.count(F.lit(1)).alias("steps")))
+    total = steps.groupBy("from_path").agg(F.sum("steps").alias("total"))
+    return steps.join(total, "from_path").select(
+        "from_path", "to_path", "steps", (F.col("steps") / F.col("total")).alias("share"))
+
+
+def daily_host_sketches(requests: DataFrame) -> DataFrame:
+    """``(day, hosts)``: a sketch of each day's different hosts, of at most 16 KB. Sketches of one
+    day can be merged, so new requests are added without the earlier ones."""
+    return requests.where(F.col("datetime").isNotNull()).groupBy(F.to_date("datetime").alias("day")) \
+        .agg(F.hll_sketch_agg("host", 14).alias("hosts"))
+
+
+def distinct_hosts_by_range(sketches: DataFrame) -> DataFrame:
+    """``(first_day, last_day, hosts)``: about how many different hosts came from one day to
+    another, for all pairs of days in ``sketches`` (several rows a day are merged).
+
+    The error is about 0.8% (one standard deviation). From each first day on, the following days
+    are merged in turn, so a range costs one merge however long it is.
+    """
+    days = checkpointed(sketches.groupBy("day").agg(F.hll_union_agg("hosts").alias("hosts")))
+    begun = F.collect_list("day").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    starts = days.select("day", "hosts", begun.alias("begun")).withColumn("first_day", F.explode("begun"))
+    onward = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return starts.withColumn("_all", F.hll_union_agg("hosts").over(onward)).select(
+        "first_day", F.col("day").alias("last_day"), F.hll_sketch_estimate("_all").cast("double").alias("hosts"))

@@ -156,3 +156,24 @@ def refresh_denormalized(stored: DataFrame, touched: DataFrame, orders: DataFram
     kept = stored.select("orderkey", "part_names").join(touched, "orderkey", "left_anti")
     renewed = part_names_by_order(lines.join(touched, "orderkey", "left_semi"), parts)
     return orders.join(kept.unionByName(renewed), "orderkey").select(*ORDER_COLUMNS, "part_names")
+
+
+def sales_report(headers: DataFrame, lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """``(month, brand, orders, quantity, revenue)`` for every month and brand, with subtotals
+    (the other column null) and a grand total (both null).
+
+    Repeats of a line item count once; items without an order or a part are left out. Items are
+    summed up by order first, so that counting different orders moves one row for each order and
+    brand.
+    """
+    item = ["orderkey", "linenumber", "partkey", "quantity", "extendedprice", "discount"]
+    revenue = F.col("extendedprice") * (F.lit(1).cast("decimal(4,2)") - F.col("discount"))
+    sold = lines.select(item).distinct() \
+        .join(headers.select("orderkey", F.trunc("orderdate", "month").alias("month")), "orderkey") \
+        .join(parts.select("partkey", "brand"), "partkey") \
+        .groupBy("month", "brand", "orderkey") \
+        .agg(F.sum("quantity").alias("quantity"), F.sum(revenue).alias("revenue"))
+    return sold.cube("month", "brand").agg(
+        F.count_distinct("orderkey").alias("orders"),
+        F.sum("quantity").cast("decimal(38,2)").alias("quantity"),
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"))

@@ -65,6 +65,17 @@ SELECT host, min(datetime) AS session_start, max(datetime) AS session_end, count
 FROM numbered GROUP BY host, visit
 """
 
+PAGE_TRANSITIONS_SQL = REQUESTS_CTE + """
+, following AS (
+  SELECT datetime, path, lead(datetime) OVER ahead AS next_time, lead(path) OVER ahead AS next_path
+  FROM requests WHERE datetime IS NOT NULL WINDOW ahead AS (PARTITION BY host ORDER BY datetime, path)
+), steps AS (
+  SELECT path AS from_path, next_path AS to_path, count(*) AS steps FROM following
+  WHERE next_time <= datetime + INTERVAL 30 MINUTE GROUP BY ALL
+)
+SELECT *, steps / sum(steps) OVER (PARTITION BY from_path) AS share FROM steps
+"""
+
 MOMENT_SUMS_SQL = REQUESTS_CTE + "SELECT * FROM sums"
 
 LOG_CORRELATION_SQL = REQUESTS_CTE + "SELECT r, r * r AS r2 FROM corr"
@@ -131,3 +142,20 @@ def stored_log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Visits of every host: begin, end, requests and bytes."""
     return ops.host_sessions(ops.parse_access_logs(_lines(spark, data_dir)), gap_minutes)
+
+
+def page_transitions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Steps from page to page within the visits of all hosts."""
+    return ops.page_transitions(ops.parse_access_logs(_lines(spark, data_dir)), gap_minutes)
+
+
+def store_daily_hosts(lines: DataFrame, table: str) -> None:
+    """Add the daily host sketches of new log lines to the Parquet table at ``table``."""
+    ops.daily_host_sketches(ops.parse_access_logs(lines)).write.mode("append").parquet(table)
+
+
+def distinct_hosts_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different hosts in every range of days, from the stored daily sketches alone."""
+    table = scratch_path(spark, "daily-hosts")
+    store_daily_hosts(_lines(spark, data_dir), table)
+    return ops.distinct_hosts_by_range(spark.read.parquet(table))

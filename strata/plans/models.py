@@ -244,3 +244,30 @@ def compare_unseen(highs: DataFrame, max_iter: int = 100) -> DataFrame:
 def tmax_unseen_stations(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
     """Does the daily-high model overfit? Its fit on known and on unseen stations."""
     return compare_unseen(_highs(spark, data_dir), max_iter)
+
+
+def monthly_scores(rows: DataFrame, model_path: str) -> DataFrame:
+    """``(month, n, r2, rmse, persistence_rmse)`` of the saved daily-high model on ``rows`` (with
+    yesterday's high), beside the rule "tomorrow's high equals today's"."""
+    months = ml.score_saved_model(model_path, rows.withColumn("month", F.trunc("date", "month")))
+    rule = ml.regression_scores(months, prediction="yesterday_tmax", by=("month",))
+    return ml.regression_scores(months, by=("month",)).join(
+        rule.select("month", F.col("rmse").alias("persistence_rmse")), "month")
+
+
+def later_scores(highs: DataFrame, model_path: str, max_iter: int = 100) -> DataFrame:
+    """``monthly_scores`` on the last quarter of the time span, of a model that is fitted on the
+    rows before and saved at ``model_path``. One day's rows alone give no result."""
+    rows = checkpointed(ml.complete_rows(ml.previous_day_features(highs), ml.TMAX_FEATURES))
+    first, last = rows.agg(F.min("date"), F.max("date")).first()
+    if first == last:
+        return rows.sparkSession.createDataFrame(
+            [], "month date, n long, r2 double, rmse double, persistence_rmse double")
+    late = 4 * F.date_diff("date", F.lit(first)) > 3 * (last - first).days
+    ml.fit_tmax_model(rows.where(~late), ml.TMAX_FEATURES, max_iter).write().overwrite().save(model_path)
+    return monthly_scores(rows.where(late), model_path)
+
+
+def tmax_later_readings(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
+    """Does the saved daily-high model hold for later readings?"""
+    return later_scores(_highs(spark, data_dir), scratch_path(spark, "tmax-model"), max_iter)

@@ -30,6 +30,17 @@ def _line_sql(src: str) -> str:
             f"FROM {src}")
 
 
+SALES_REPORT_SQL = """
+WITH items AS (
+  SELECT DISTINCT orderkey, linenumber, partkey, quantity, extendedprice, discount FROM order_lines
+)
+SELECT CAST(date_trunc('month', o.orderdate) AS DATE) AS month, p.brand, count(DISTINCT i.orderkey) AS orders,
+       CAST(sum(i.quantity) AS DECIMAL(38,2)) AS quantity,
+       CAST(sum(i.extendedprice * (1 - i.discount)) AS DECIMAL(38,4)) AS revenue
+FROM items i JOIN order_headers o USING (orderkey) JOIN part_catalog p USING (partkey)
+GROUP BY CUBE (date_trunc('month', o.orderdate), p.brand)
+"""
+
 DENORMALIZE_ORDERS_SQL = PARTS_CTE + (
     "SELECT orderkey, custkey, orderstatus, totalprice, orderdate, order_priority, clerk, "
     "ship_priority, comment, part_names FROM denorm")
@@ -145,3 +156,8 @@ def refresh_stored_orders(spark: SparkSession, stored: str | None, out: str | No
     fresh = ops.refresh_denormalized(read_keyed_table(spark, stored, format, **options), touched, *today)
     write_keyed_table(fresh, out, ["orderkey"], format=format, **options)
     return read_keyed_table(spark, out, format, **options)
+
+
+def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month and brand with subtotals and the grand total."""
+    return ops.sales_report(*(read_table(spark, data_dir, t) for t in ("order_headers", "order_lines", "part_catalog")))
