@@ -123,13 +123,15 @@ def _array(blob: bytes, kind: type, width: int = 0) -> np.ndarray:
 
 def usable_vectors(df: DataFrame, vector: str, key: str) -> DataFrame:
     """``(key, vector)`` as doubles, without null keys and vectors that are null, empty or all
-    zero, or hold a null or non-finite component."""
+    zero, or hold a null or non-finite component. Rows with the same key are one: the one with the
+    smallest vector counts."""
     infinite = float("inf")
     good = F.forall("vector", lambda x: F.coalesce(F.abs(x) < infinite, F.lit(False))) \
         & F.exists("vector", lambda x: x != 0)
     return df.select(F.col(key).cast("long").alias("key"),
                      F.col(vector).cast("array<double>").alias("vector")) \
-        .where(F.col("key").isNotNull() & F.coalesce(good, F.lit(False)))
+        .where(F.col("key").isNotNull() & F.coalesce(good, F.lit(False))) \
+        .groupBy("key").agg(F.min("vector").alias("vector"))
 
 
 def build_index(vectors: DataFrame, neighbours: int) -> DataFrame:
@@ -213,5 +215,5 @@ def search_index(index: DataFrame, queries: DataFrame, neighbours: int) -> DataF
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest rows to every embedding whose id is divisible by 50."""
-    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"), "embedding", "vec_id")
+    vectors = checkpointed(usable_vectors(read_table(spark, data_dir, "embeddings"), "embedding", "vec_id"))
     return search_index(build_index(vectors, 5), vectors.where(F.col("key") % 50 == 0), 5)

@@ -62,3 +62,10 @@ def test_few_rows_and_none(spark):
     assert [i for i, _ in search(two)[0]] == [1]
     assert search(two.where("vec_id = 0")) == {}
     assert search(two.limit(0)) == {}
+
+
+def test_rows_with_the_same_key_count_once(spark):
+    rows = [(i, [1.0, float(i)], 0) for i in range(20)]
+    once, more = (search(spark.createDataFrame(r, KIND)) for r in (rows, rows * 2 + rows[:1] * 3 + [(3, [9.0, 9.0], 0)]))
+    assert once == more
+    assert len({i for i, _ in more[0]}) == 5
