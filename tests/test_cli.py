@@ -143,3 +143,32 @@ def test_stream_and_model_jobs_wiring(spark, raw_files):
     run(spark, "tmax-train", b + "/highs", b + "/o/tmax", "--max-iter", "3")
     run(spark, "tmax-forecast", b + "/highs", b + "/o/fc", "--model", b + "/o/tmax")
     assert spark.read.json(b + "/o/fc").count() > 0
+
+
+def test_new_log_lines_are_added_to_stored_daily_hosts(spark, tmp_out):
+    # Made-up log lines.
+    line = '{} - - [{}/Jun/2023:10:00:0{} +0000] "GET {} HTTP/1.1" 200 5\n'
+    for name, rows_ in (("one", [("a", "01", 0, "/x"), ("a", "01", 1, "/y")]), ("two", [("b", "01", 0, "/x"), ("a", "02", 0, "/x")])):
+        with open(f"{tmp_out}/{name}.txt", "w") as f:
+            f.writelines(line.format(*r) for r in rows_)
+        run(spark, "distinct-hosts", f"{tmp_out}/{name}.txt", f"{tmp_out}/{name}-ranges", "--stored", tmp_out + "/days")
+    found = spark.read.json(tmp_out + "/two-ranges").orderBy("first_day", "last_day").collect()
+    assert [(r.first_day[-2:], r.last_day[-2:], round(r.hosts)) for r in found] == \
+        [("01", "01", 2), ("01", "02", 2), ("02", "02", 1)]
+    run(spark, "page-transitions", tmp_out + "/one.txt", tmp_out + "/steps")
+    assert [tuple(r) for r in spark.read.json(tmp_out + "/steps").select("from_path", "to_path", "steps").collect()] == \
+        [("/x", "/y", 1)]
+
+
+def test_reports_over_order_comment_and_link_files(spark, small_dir, tmp_out):
+    run(spark, "sales-report", small_dir, tmp_out + "/sales")
+    assert spark.read.json(tmp_out + "/sales").where("month is null and brand is null").count() == 1
+    with open(tmp_out + "/links.txt", "w") as f:
+        f.write("1: 2 3\n2: 3\n4: 1\n")
+    run(spark, "link-cores", tmp_out + "/links.txt", tmp_out + "/cores")
+    assert {r.node: r.core for r in spark.read.json(tmp_out + "/cores").collect()} == {1: 2, 2: 2, 3: 2, 4: 1}
+    with open(tmp_out + "/comments.json", "w") as f:
+        f.write('{"author":"a","created_utc":"0"}\n{"author":"a","created_utc":700000}\n')
+    run(spark, "author-retention", tmp_out + "/comments.json", tmp_out + "/weeks")
+    assert sorted((r.week, r.share) for r in spark.read.json(tmp_out + "/weeks").collect()) == \
+        [("1969-12-29", 1.0), ("1970-01-05", 1.0)]
