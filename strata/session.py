@@ -61,6 +61,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet in the shared folder and read again. Unlike a checkpoint, which
+    keeps the estimates of the plan it cuts, the new frame has the size of its files; use this for
+    rounds that join their own result, whose estimates would multiply."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Settings for large inputs, applied by the command line unless the launch sets them:
 # adaptive execution sizes shuffle partitions from a generous starting count down to
 # about 128 MB each, splits skewed join partitions, and scans read 128 MB splits;
