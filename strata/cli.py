@@ -8,6 +8,7 @@ result. Submit with ``spark-submit -m strata`` or run locally with ``python -m s
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,11 @@ from strata.plans import logs as log_jobs
 from strata.session import apply_scale_defaults
 from strata.plans import models as model_jobs
 from strata.plans import orders as order_jobs
-from strata.sources import files, tables
+from strata.sources import files, history, tables
 from strata.sources.streams import MESSAGE_SCHEMA, read_message_stream
 from strata.streaming import jobs as stream_jobs
 from strata.streaming.updates import write_updates
+from strata.streaming.windows import host_windows, run_host_windows
 
 DAILY_HIGHS_SCHEMA = ("station string, date date, latitude double, longitude double, "
                       "elevation double, tmax double")
@@ -119,6 +121,18 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif job == "link-cores":
         lines = files.read_text(spark, args.input)
         files.write_json(graph.core_depths(graph.graph_nodes(lines), graph.adjacency_to_edges(lines)), args.output)
+    elif job == "link-components":
+        lines = files.read_text(spark, args.input)
+        files.write_json(graph.mutual_groups(graph.graph_nodes(lines), graph.adjacency_to_edges(lines)), args.output)
+    elif job == "record-orders":
+        history.record_snapshot(_order_tables(spark, args.input)[0], args.output, ["orderkey"], args.date)
+    elif job == "orders-as-of":
+        versions = history.read_history(spark, args.input, ["orderkey"])
+        files.write_json(history.as_of(versions, args.date), args.output)
+    elif job == "stream-host-windows":
+        run_host_windows(spark.readStream.text(args.input), f"{args.output}/stream", args.checkpoint,
+                         dt.timedelta(minutes=args.delay), args.timeout, available_now=args.timeout is None)
+        files.write_json(host_windows(spark, f"{args.output}/stream"), f"{args.output}/result")
     elif job == "log-correlation":
         req = logs.parse_access_logs(files.read_text(spark, args.input))
         _write_row(logs.traffic_correlation(req, with_sums=True), args.output)
@@ -256,6 +270,14 @@ def parser() -> argparse.ArgumentParser:
     job("author-retention", "comment authors who come back, by week")
     job("sales-report", "sales by month and brand with totals")
     job("link-cores", "depth of every page in the dense core of a link graph")
+    job("link-components", "groups of pages that reach each other by links")
+    for name, text_help in (("record-orders", "bring a history of orders up to date (input: today's tables)"),
+                            ("orders-as-of", "all orders as they were on a date (input: the history)")):
+        job(name, text_help).add_argument("--date", type=dt.date.fromisoformat, required=True)
+    windows = job("stream-host-windows", "requests per host and ten minutes of a live log folder")
+    windows.add_argument("--checkpoint", required=True)
+    windows.add_argument("--delay", type=float, default=24 * 60, help="minutes after which windows close")
+    windows.add_argument("--timeout", type=float, help="seconds to wait for new files (default: read what is there)")
     job("log-correlation", "requests vs bytes per host from raw logs")
     den = job("denormalize-orders", "orders with part names, keyed by order")
     den.add_argument("--append", action="store_true",

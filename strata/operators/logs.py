@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ def _matched(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_ok", F.coalesce(F.col("value").rlike(LOG_LINE_PATTERN), F.lit(False)))
 
 
-def parse_access_logs(lines: DataFrame, strict: bool = False) -> DataFrame:
+def parse_access_logs(lines: DataFrame, strict: bool = False,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """``(host, datetime, path, bytes)`` for every line in Common Log Format.
 
     Lines that do not match the whole pattern (bytes ``-``, a lower-case method, an
@@ -27,14 +30,15 @@ def parse_access_logs(lines: DataFrame, strict: bool = False) -> DataFrame:
     separated by single spaces (host, ``-``, ``-``, ``[time``, ``zone]``, ``"METHOD``,
     path, ``HTTP/d.d"``, status, bytes), so the fields are then taken by position from
     a plain split instead of one regular-expression pass per field. With ``strict`` a
-    line that does not match fails the job instead.
+    line that does not match fails the job instead. ``keep`` names columns of ``lines`` to
+    return as well.
     """
     f = F.split(F.col("value"), " ")
     matched = _matched(lines)
     if strict:
         matched = matched.where(require("_ok", "log line"))
     return (matched.where("_ok")
-            .select(F.get(f, 0).alias("host"),
+            .select(*keep, F.get(f, 0).alias("host"),
                     wall_clock(F.substring(F.get(f, 3), 2, 64)).alias("datetime"),
                     F.get(f, 6).alias("path"),
                     F.get(f, 9).try_cast("bigint").alias("bytes")))

@@ -52,6 +52,12 @@ HOST_HOURLY_TRAFFIC_SQL = REQUESTS_CTE + (
     "SELECT host, date_trunc('hour', datetime) AS hour, count(*) AS requests, "
     "CAST(sum(bytes) AS BIGINT) AS total_bytes FROM requests GROUP BY ALL")
 
+# Read at once, no line is late.
+HOST_WINDOWS_SQL = REQUESTS_CTE + (
+    "SELECT host, time_bucket(INTERVAL 10 MINUTE, datetime) AS window_start, count(*) AS requests, "
+    "CAST(sum(bytes) AS BIGINT) AS total_bytes, CAST(0 AS BIGINT) AS late_requests "
+    "FROM requests WHERE datetime IS NOT NULL GROUP BY ALL")
+
 HOST_SESSIONS_SQL = REQUESTS_CTE + """
 , begun AS (
   SELECT *, coalesce(datetime > lag(datetime) OVER (PARTITION BY host ORDER BY datetime)

@@ -7,6 +7,8 @@ the available input is processed, returns the current result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.pageviews import filter_articles, parse_pagecounts, top_pages
@@ -14,6 +16,7 @@ from strata.session import scratch_path, table_path
 from strata.sources.streams import read_message_stream, read_table_stream, table_stream_location
 from strata.streaming import jobs
 from strata.streaming.updates import latest, run_merged_stream, run_update_stream
+from strata.streaming.windows import DELAY, host_windows, run_host_windows
 
 # DuckDB: complete (x, y) pairs of the message table.
 XY_CTE = r"""
@@ -96,6 +99,15 @@ def stream_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, jobs.stream_host_traffic(lines), "stream-host-traffic", ["host"])
 
 
+def stream_host_windows(spark: SparkSession, data_dir: str, delay: dt.timedelta = DELAY) -> DataFrame:
+    """Requests and bytes per host and ten minutes; lines later than ``delay`` are kept apart and
+    correct their windows."""
+    lines = read_table_stream(spark, data_dir, "access_lines", _schema(spark, data_dir, "access_lines"))
+    out = scratch_path(spark, "host-windows")
+    run_host_windows(lines, out, out + "-checkpoint", delay)
+    return host_windows(spark, out)
+
+
 def stream_comment_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table_stream(spark, data_dir, "comment_lines",
                               _schema(spark, data_dir, "comment_lines"))

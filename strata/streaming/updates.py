@@ -80,6 +80,13 @@ def _wait(q: StreamingQuery, timeout: float | None) -> None:
         raise q.exception()
 
 
+def run_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                timeout: float | None = None, available_now: bool = True) -> None:
+    """Pass every micro-batch of a stream and its id to ``write``, for at most ``timeout`` seconds."""
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    _wait((writer.trigger(availableNow=True) if available_now else writer).start(), timeout)
+
+
 def run_merged_stream(rows: DataFrame, merge: Callable[[DataFrame], DataFrame], out_dir: str,
                       checkpoint_dir: str, timeout: float | None = None,
                       available_now: bool = True, show: bool = False) -> DataFrame:
@@ -103,8 +110,7 @@ def run_merged_stream(rows: DataFrame, merge: Callable[[DataFrame], DataFrame],
         if show:
             session.read.parquet(path).show(truncate=False)
 
-    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    _wait((writer.trigger(availableNow=True) if available_now else writer).start(), timeout)
+    run_batches(rows, write, checkpoint_dir, timeout, available_now)
     results = spark.read.parquet(out_dir)
     newest = results.agg(F.max(EPOCH)).first()[0]
     return results.where(F.col(EPOCH) == (-1 if newest is None else newest)).drop(EPOCH)

@@ -172,3 +172,22 @@ def test_reports_over_order_comment_and_link_files(spark, small_dir, tmp_out):
     run(spark, "author-retention", tmp_out + "/comments.json", tmp_out + "/weeks")
     assert sorted((r.week, r.share) for r in spark.read.json(tmp_out + "/weeks").collect()) == \
         [("1969-12-29", 1.0), ("1970-01-05", 1.0)]
+
+
+def test_record_orders_and_read_them_as_of_a_date(spark, small_dir, tmp_out):
+    for day in ("2024-01-30", "2024-01-31"):
+        run(spark, "record-orders", small_dir, tmp_out + "/history", "--date", day)
+    run(spark, "orders-as-of", tmp_out + "/history", tmp_out + "/out", "--date", "2024-01-30")
+    assert spark.read.json(tmp_out + "/out").count() == read_table(spark, small_dir, "order_headers").count()
+
+
+def test_link_components_and_host_windows_jobs(spark, small_dir, tmp_out):
+    os.makedirs(tmp_out + "/links")
+    with open(tmp_out + "/links/a.txt", "w") as f:
+        f.write("1: 2\n2: 1 3\n")
+    run(spark, "link-components", tmp_out + "/links", tmp_out + "/groups")
+    found = {(r.node, r.component) for r in spark.read.json(tmp_out + "/groups").collect()}
+    assert found == {(1, 1), (2, 1), (3, 3)}
+    read_table(spark, small_dir, "access_lines").write.text(tmp_out + "/logs")
+    run(spark, "stream-host-windows", tmp_out + "/logs", tmp_out + "/windows", "--checkpoint", tmp_out + "/c")
+    assert spark.read.json(tmp_out + "/windows/result").count() > 0
