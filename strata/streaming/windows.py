@@ -69,10 +69,10 @@ def run_host_windows(lines: DataFrame, out_dir: str, checkpoint_dir: str, delay:
 
     # What the first batch goes on from; left alone on a restart.
     spark = lines.sparkSession
-    for name, rows in (("late", spark.createDataFrame([], "value string")),
-                       ("windows", spark.createDataFrame([], WINDOWS)),
-                       ("newest", spark.createDataFrame([(None,)], "newest timestamp_ntz"))):
-        rows.write.mode("ignore").parquet(f"{out_dir}/{name}/epoch=-1")
+    for name, parts, rows in (("late", [], spark.createDataFrame([], "value string")),
+                              ("windows", ["open"], spark.createDataFrame([], WINDOWS + ", open boolean")),
+                              ("newest", [], spark.createDataFrame([(None,)], "newest timestamp_ntz"))):
+        rows.write.mode("ignore").partitionBy(*parts).parquet(f"{out_dir}/{name}/epoch=-1")
     run_batches(lines, write, checkpoint_dir, timeout, available_now)
 
 
