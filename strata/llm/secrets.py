@@ -13,7 +13,7 @@ import hashlib
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.session import read_table, scratch_path
@@ -47,40 +47,47 @@ RULES = BASE_RULES + [
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 ]
-SPANS = "array<struct<start:int,rule:int,end:int>>"
+#: ``covered`` is the largest end of the spans before.
+SPANS = "array<struct<start:int,rule:int,end:int,covered:int>>"
 LEDGER = f"blob string, rules string, spans {SPANS}"
+#: Characters of the pieces that a text is cut into for masking (a power of two).
+PIECE = 1 << 10
 
 
 def rules_version(rules: list[SecretRule]) -> str:
-    return hashlib.sha256(repr([tuple(r) for r in rules]).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr([SPANS, *map(tuple, rules)]).encode()).hexdigest()[:16]
 
 
-def _matches(text: Column, rule: SecretRule, number: int) -> Column:
-    """Spans of one rule. Cutting the text at the matches gives what lies between them; the
-    lengths of both, summed up, are the positions, in characters."""
+def _steps(text: Column, rule: SecretRule, number: int) -> Column:
+    """What a walk along the matches of one rule passes: for each match the characters up to its
+    end, its own, and whether it counts."""
     pattern = F.lit(rule.pattern)
     cut = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
                        F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
-    none = F.array().cast(SPANS)
-
-    def add(found: Column, part: Column) -> Column:
-        start = found["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        long_enough = F.length(F.regexp_extract(part["match"], rule.pattern, rule.group)) >= rule.least
-        span = F.array(F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end")))
-        return F.struct(end.alias("at"),
-                        F.when(part["match"].isNotNull() & long_enough,
-                               F.concat(found["spans"], span)).otherwise(found["spans"]).alias("spans"))
-
-    walked = F.aggregate(cut, F.struct(F.lit(0).alias("at"), none.alias("spans")), add,
-                         lambda found: found["spans"])
-    return F.when(text.rlike(rule.pattern), walked).otherwise(none)
-
-
-def find_secrets(text: Column, rules: list[SecretRule] = RULES) -> Column:
-    """All spans ``(start, rule, end)`` by start, then rule; ``rule`` is its place in the list
-    and ``end`` is exclusive."""
-    return F.array_sort(F.concat(*[_matches(text, r, i) for i, r in enumerate(rules)]))
+    steps = F.transform(F.filter(cut, lambda part: part["match"].isNotNull()), lambda part, at: F.struct(
+        F.lit(number).alias("rule"), at.alias("at"),
+        (F.length(part["gap"]) + F.length(part["match"])).alias("step"), F.length(part["match"]).alias("size"),
+        (F.length(F.regexp_extract(part["match"], rule.pattern, rule.group)) >= rule.least).alias("counts")))
+    return F.when(text.rlike(rule.pattern), steps)
+
+
+def find_secrets(texts: DataFrame, rules: list[SecretRule] = RULES) -> DataFrame:
+    """``(blob, spans)`` for distinct ``(blob, text)``: all spans by start, then rule; ``rule`` is
+    its place in the list and ``end`` is exclusive.
+
+    Positions are running sums over one narrow row per match, so the time grows with the number
+    of matches, also where one text holds many. All steps go by ``blob``, in one shuffle.
+    """
+    none = F.array().cast("array<struct<rule:int,at:int,step:int,size:int,counts:boolean>>")
+    steps = F.concat(*[F.coalesce(_steps(F.col("text"), r, i), none) for i, r in enumerate(rules)])
+    walk = Window.partitionBy("blob", "rule").orderBy("at")
+    before = Window.partitionBy("blob").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
+    spans = texts.select("blob", F.explode_outer(steps).alias("s")).select("blob", "s.*") \
+        .select("blob", "rule", "size", F.when(F.col("counts"), F.sum("step").over(walk).cast("int")).alias("end")) \
+        .withColumn("start", F.col("end") - F.col("size"))  # null where a match does not count
+    found = spans.withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
+    span = F.when(F.col("start").isNotNull(), F.struct("start", "rule", "end", "covered"))
+    return found.groupBy("blob").agg(F.array_sort(F.collect_list(span)).cast(SPANS).alias("spans"))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -106,9 +113,11 @@ def scan_new_versions(df: DataFrame, ledger: str, text: str = "text",
     seen = read_ledger(df.sparkSession, ledger).where(F.col("rules") == version).select("blob")
     unseen = (df.select(blob(F.col(text)).alias("blob"), F.coalesce(text, F.lit("")).alias("text"))
               .dropDuplicates(["blob"]).join(seen, "blob", "left_anti"))
-    unseen.select("blob", F.lit(version).alias("rules"), find_secrets(F.col("text"), rules).alias("spans")) \
+    find_secrets(unseen, rules).select("blob", F.lit(version).alias("rules"), "spans") \
         .write.mode("append").parquet(ledger)
-    return read_ledger(df.sparkSession, ledger).where(F.col("rules") == version).select("blob", "spans")
+    # Runs side by side may both have added a content.
+    return read_ledger(df.sparkSession, ledger).where(F.col("rules") == version) \
+        .select("blob", "spans").dropDuplicates(["blob"])
 
 
 def add_secrets(df: DataFrame, ledger: str, text: str = "text", keep: list[str] | None = None,
@@ -122,18 +131,25 @@ def add_secrets(df: DataFrame, ledger: str, text: str = "text", keep: list[str]
 
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """``text`` with each run of overlapping spans (sorted by start) replaced by ``mask``."""
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["out"])
-                        .otherwise(F.concat(done["out"], gap, F.lit(mask))).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(
-        spans, start, step,
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    ).otherwise(text)
+    """``text`` with each run of overlapping ``spans``, as found by ``find_secrets``, replaced by
+    ``mask``. The text is cut into pieces first, as to reach a character in a long string takes
+    a walk from its beginning."""
+    def part(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / PIECE).cast("int")
+        some = F.slice(pieces, first + 1, F.ceil(end / PIECE).cast("int") - first)
+        return F.substring(F.array_join(some, ""), start % PIECE + 1, end - start)
+
+    def masked(known: Column) -> Column:
+        kept = F.transform(known["spans"], lambda s: F.when(
+            s["start"] >= s["covered"],
+            F.concat(part(known["pieces"], s["covered"], s["start"]), F.lit(mask))).otherwise(""))
+        last = F.array_max(F.transform(known["spans"], lambda s: s["end"]))
+        return F.concat(F.array_join(kept, ""), part(known["pieces"], last, F.length(text)))
+
+    # A list of one, so that the pieces are made once and not again for each span.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    known = F.array(F.struct(pieces.alias("pieces"), spans.alias("spans")))
+    return F.when(F.size(spans) > 0, F.get(F.transform(known, masked), F.lit(0))).otherwise(text)
 
 
 def describe(spans: Column, rules: list[SecretRule] = RULES) -> Column:
