@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.session import read_table, scratch_path
+from strata.session import checkpointed, read_table, scratch_path
 
 
 class SecretRule(NamedTuple):
@@ -115,9 +115,10 @@ def scan_new_versions(df: DataFrame, ledger: str, text: str = "text",
               .dropDuplicates(["blob"]).join(seen, "blob", "left_anti"))
     find_secrets(unseen, rules).select("blob", F.lit(version).alias("rules"), "spans") \
         .write.mode("append").parquet(ledger)
-    # Runs side by side may both have added a content.
-    return read_ledger(df.sparkSession, ledger).where(F.col("rules") == version) \
-        .select("blob", "spans").dropDuplicates(["blob"])
+    # Runs side by side may both have added a content. The result is stored so that a join with it
+    # begins with a shuffle of its own, which Spark can split where one content has many rows.
+    return checkpointed(read_ledger(df.sparkSession, ledger).where(F.col("rules") == version)
+                        .select("blob", "spans").dropDuplicates(["blob"]))
 
 
 def add_secrets(df: DataFrame, ledger: str, text: str = "text", keep: list[str] | None = None,
