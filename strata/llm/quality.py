@@ -8,11 +8,14 @@ probability on.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -29,8 +32,11 @@ WINDOW = 5
 KEEP_FROM = 0.5
 #: Bytes of text whose n-grams are in memory at once; they take about 100 times as much.
 SLICE_BYTES = 256 << 10
+#: Texts with more bytes than this are worked through in pieces of this size.
+PIECE = 1 << 20
 #: Parts of the bounded training sample; each sends a gradient of all weights a step.
 PARTS = 4
+SPACE, NEW_LINE = re.compile(rb"[ \t-\r]"), re.compile(rb"\n")
 SYMBOLS = b"#*$%&|<>"
 BASE_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -50,6 +56,28 @@ def _bytes_in(values: bytes) -> np.ndarray:
     return table
 
 
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, given by their own hashes."""
+    n = max(0, len(words) - size + 1)
+    mixed = np.zeros(n, np.uint64)
+    for k in range(size):
+        mixed = (mixed ^ words[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def _word_buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(48)).astype(np.int64)
+
+
+def _byte_buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the 3- and of the 4-gram at each byte that three more follow."""
+    a, b, c, d = (data[k:len(data) - 3 + k].astype(np.uint32) for k in range(4))
+    three = a * np.uint32(2654435761) + b * np.uint32(2246822519) + c * np.uint32(3266489917)
+    four = three ^ (d + np.uint32(1)) * np.uint32(668265263)
+    return tuple(x.astype(np.int64) // BUCKETS + BUCKETS for x in (three, four))
+
+
 class Texts:
     """The texts of a batch as one array of bytes and one of word hashes."""
 
@@ -69,11 +97,8 @@ class Texts:
         """Hashes of all runs of ``size`` words, and the text that each word starts in; a run
         that leaves its text has text -1."""
         owner = np.repeat(np.arange(len(self.raw)), np.diff(self.word_ends))
-        n = max(0, len(owner) - size + 1)
-        mixed = np.zeros(n, np.uint64)
-        for k in range(size):
-            mixed = (mixed ^ self.words[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
+        mixed = _runs(self.words, size)
+        n = len(mixed)
         return mixed, np.where(owner[:n] == owner[size - 1:size - 1 + n], owner[:n], -1)
 
     def grams(self) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -81,17 +106,12 @@ class Texts:
         pairs, owner = self.windows(2)
         single = np.repeat(np.arange(len(self.raw)), np.diff(self.word_ends))
         inside = owner >= 0
-        shift = np.uint64(48)
-        a, b, c, d = (self.bytes[k:len(self.bytes) - 3 + k].astype(np.uint32) for k in range(4))
-        three = a * np.uint32(2654435761) + b * np.uint32(2246822519) + c * np.uint32(3266489917)
-        four = three ^ (d + np.uint32(1)) * np.uint32(668265263)
         text = np.repeat(np.arange(len(self.raw) + 1), [*np.diff(self.ends), 3])
         whole = text[:-3] == text[3:]
         text = text[:-3][whole]
-        return [(np.concatenate([self.words >> shift, pairs[inside] >> shift]).astype(np.int64),
+        return [(_word_buckets(np.concatenate([self.words, pairs[inside]])),
                  np.concatenate([single, owner[inside]])),
-                (np.concatenate([three[whole], four[whole]]).astype(np.int64) // BUCKETS + BUCKETS,
-                 np.concatenate([text, text]))]
+                (np.concatenate([x[whole] for x in _byte_buckets(self.bytes)]), np.concatenate([text, text]))]
 
     def base(self) -> list[np.ndarray]:
         """The counts named in ``BASE_FIELDS``."""
@@ -115,14 +135,85 @@ class Texts:
                 total(repeated, self.word_ends)]
 
 
+class LongText:
+    """One text, worked through in pieces: beside the text, only 8 bytes for every word and line
+    are in memory. Counts and n-grams are those of ``Texts``."""
+
+    def __init__(self, text: bytes):
+        self.data = np.frombuffer(text, np.uint8)
+        self.words = self._hashes(text, SPACE, bytes.split)
+        self.lines = self._hashes(text, NEW_LINE, lambda part: [x for x in part.split(b"\n") if x.strip()])
+
+    @staticmethod
+    def _hashes(text: bytes, end: re.Pattern, split: Callable[[bytes], list[bytes]]) -> np.ndarray:
+        made, at = [np.zeros(0, np.uint64)], 0
+        while at < len(text):
+            cut = end.search(text, at + PIECE)
+            stop = cut.end() if cut else len(text)
+            parts = split(text[at:stop])
+            made.append(np.fromiter(map(xxhash.xxh64_intdigest, parts), np.uint64, len(parts)))
+            at = stop
+        return np.concatenate(made)
+
+    def shares(self) -> np.ndarray:
+        """How much of the text's n-grams each bucket holds, for words and for bytes."""
+        counts = np.zeros(2 * BUCKETS)
+        for k in range(0, len(self.words), PIECE):
+            part = self.words[k:k + PIECE + 1]
+            for hashes in (part[:PIECE], _runs(part, 2)):
+                counts += np.bincount(_word_buckets(hashes), minlength=2 * BUCKETS)
+        for k in range(0, len(self.data) - 3, PIECE):
+            for buckets in _byte_buckets(self.data[k:k + PIECE + 3]):
+                counts += np.bincount(buckets, minlength=2 * BUCKETS)
+        kinds = counts.reshape(2, BUCKETS)
+        return (kinds / np.maximum(1, kinds.sum(axis=1, keepdims=True))).ravel()
+
+    def base(self) -> list[int]:
+        characters = symbols = 0
+        for k in range(0, len(self.data), PIECE):
+            part = self.data[k:k + PIECE]
+            characters += int((((part & 0xC0) != 0x80) & ~_bytes_in(b" \t\n\v\f\r")[part]).sum())
+            symbols += int(_bytes_in(SYMBOLS)[part].sum())
+        runs = _runs(self.words, WINDOW)
+        ordered = np.sort(runs)
+        often = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        del ordered
+        repeated = np.zeros(len(self.words), bool)
+        for k in range(0, len(runs) if len(often) else 0, PIECE):
+            part = runs[k:k + PIECE]
+            found = k + np.flatnonzero(often[np.searchsorted(often, part).clip(max=len(often) - 1)] == part)
+            for i in range(WINDOW):
+                repeated[found + i] = True
+        return [len(self.words), characters, symbols, len(self.lines) - len(np.unique(self.lines)),
+                int(repeated.sum())]
+
+
+def _split_long(values: pa.Array) -> tuple[pa.Array, dict[int, LongText]]:
+    """The values without those of over ``PIECE`` bytes, and these by their places."""
+    values = values.cast(pa.binary())
+    places = np.flatnonzero(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False) > PIECE)
+    if not len(places):
+        return values, {}
+    mask = np.zeros(len(values), bool)
+    mask[places] = True
+    return (pc.if_else(pa.array(mask), pa.scalar(None, pa.binary()), values),
+            {int(i): LongText(values[int(i)].as_py()) for i in places})
+
+
 def _features(values: pa.Array) -> list[pa.Array]:
     """Sparse shares for training: buckets and how much of a text's n-grams each holds."""
+    values, long = _split_long(values)
     texts = Texts(values)
     bucket, text = (np.concatenate(x) for x in zip(*texts.grams()))
     key, count = np.unique(text * (2 * BUCKETS) + bucket, return_counts=True)
     text, bucket = np.divmod(key, 2 * BUCKETS)
     kind = text * 2 + bucket // BUCKETS
     share = count / np.bincount(kind, count, 2 * len(values))[kind]
+    for place, one in long.items():
+        shares = one.shares()
+        at, held = np.searchsorted(text, place), np.flatnonzero(shares)
+        text, bucket, share = (np.insert(old, at, new) for old, new in (
+            (text, np.full(len(held), place)), (bucket, held), (share, shares[held])))
     lists = pa.array(np.searchsorted(text, np.arange(len(values) + 1)).astype(np.int32))
     return [pa.ListArray.from_arrays(lists, bucket.astype(np.int32)),
             pa.ListArray.from_arrays(lists, share)]
@@ -171,14 +262,20 @@ def judge_quality(df: DataFrame, model: QualityModel, text: str = "text",
         weights, slope, offset = shared.value
 
         def judge(values: pa.Array) -> list[pa.Array]:
+            values, long = _split_long(values)
             texts = Texts(values)
             margin = np.zeros(len(values))
             for bucket, text in texts.grams():
                 margin += (np.bincount(text, weights[bucket], len(values))
                            / np.maximum(1, np.bincount(text, minlength=len(values))))
+            base = texts.base()
+            for place, one in long.items():
+                margin[place] = one.shares() @ weights
+                for counts, count in zip(base, one.base()):
+                    counts[place] = count
             with np.errstate(over="ignore"):
                 score = 1 / (1 + np.exp(-(slope * margin + offset)))
-            return [*map(pa.array, texts.base()), pa.array(score)]
+            return [*map(pa.array, base), pa.array(score)]
 
         return judge
 
