@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,6 +26,15 @@ VERSION = "WARC/1.0"
 #: What cuts files into pieces, and how the first piece of a record goes on (or begins a file).
 CUT = "\nWARC/1."
 FIRST = re.compile(rb"(?:WARC/1\.)?[01]\r\n")
+END = re.compile(rb"\r\n\r\n?\Z")
+CHUNK = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+CHARSET = re.compile(rb"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.I)
+META = re.compile(rb"""<meta\b[^>]*?charset\s*=\s*["']?\s*([\w.:-]+)""", re.I)
+#: Byte order marks and what they stand for.
+MARKS = [(b"\xef\xbb\xbf", "utf-8"), (b"\xff\xfe", "utf-16-le"), (b"\xfe\xff", "utf-16-be")]
+#: Pages that name these charsets are read in the wider one, as browsers do.
+WIDER = {"iso-8859-1": "cp1252", "latin1": "cp1252", "latin-1": "cp1252", "us-ascii": "cp1252", "ascii": "cp1252",
+         "gb2312": "gb18030", "gbk": "gb18030", "shift_jis": "cp932", "euc-kr": "cp949", "iso-8859-9": "cp1254"}
 UNSEEN = re.compile(r"<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.I | re.S)
 BREAK = re.compile(r"\s*</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|"
                    r"title|blockquote|pre|hr|body|head|html)\b[^>]*>\s*", re.I)
@@ -126,42 +136,114 @@ def write_records(records: DataFrame, path: str, created: str) -> None:
         .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The body without the lengths of its chunks; unchanged if it is not in chunks, as some
+    crawlers keep the header but store the joined body."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def _inflated(body: bytes, coding: str) -> bytes:
+    """The body without gzip or deflate; as far as it can be read, if it is cut short."""
+    for bits in {"gzip": [47], "x-gzip": [47], "deflate": [47, -15]}.get(coding, []):
+        parts, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(bits)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
+def decode_body(header: str, body: bytes) -> str:
+    """The page of an HTTP response as text.
+
+    Chunks are joined and gzip or deflate is undone, where the header names them. The charset is
+    that of a byte order mark, the header or a ``meta`` tag, in this order; without a known one it
+    is UTF-8, or Windows-1252 if the page is not valid UTF-8.
+    """
+    fields = {name.strip().lower(): value.strip() for name, _, value in
+              (line.partition(":") for line in header.splitlines()[1:])}
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    for coding in reversed(fields.get("content-encoding", "").lower().split(",")):
+        body = _inflated(body, coding.strip())
+    for mark, charset in MARKS:
+        if body.startswith(mark):
+            return body[len(mark):].decode(charset, "replace")
+    named = CHARSET.search(fields.get("content-type", "").encode()) or META.search(body[:4096])
+    charset = named[1].decode().lower() if named else ""
+    try:
+        return body.decode(WIDER.get(charset, charset) or "utf-8", "replace" if charset else "strict")
+    except (LookupError, UnicodeDecodeError):  # an unknown name, or no name and no UTF-8
+        try:
+            return body.decode()
+        except UnicodeDecodeError:
+            return body.decode("cp1252", "replace")
+
+
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put records together again that were cut at a line like ``WARC/1.1 is a format``."""
+    """Put records together again that were cut at a line like ``WARC/1.1 is a format``, and part
+    their headers from their blocks."""
+    def parted(records: list[list[bytes]]) -> pa.RecordBatch:
+        halves = [CUT.encode().join(pieces).partition(b"\r\n\r\n") for pieces in records]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([head.decode("utf-8", "replace") for head, _, _ in halves], pa.string()),
+             pa.array([END.sub(b"", block) for _, _, block in halves], pa.binary())], names=["head", "block"])
+
     held: list[bytes] = []
     for batch in batches:
         whole = []
         for piece in batch.column(0).to_pylist():
             if held and FIRST.match(piece):
-                whole.append(CUT.encode().join(held))
+                whole.append(held)
                 held = []
             held.append(piece)
-        yield pa.RecordBatch.from_arrays([pa.array(whole, pa.binary())], names=["value"])
+        yield parted(whole)
     if held:
-        yield pa.RecordBatch.from_arrays([pa.array([CUT.encode().join(held)], pa.binary())], names=["value"])
+        yield parted([held])
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``(headers, content)`` of the records in WARC files of version 1.0 or 1.1, gzipped or
-    plain: a map of the header fields by lower-case name, and the block as text. A block may
-    not hold the line that begins a record."""
-    parts = F.split("value", "\r\n\r\n", 2)
-    lines = F.filter(F.split(parts[0], "\r\n"), lambda x: F.contains(x, F.lit(":")))
+    """``(headers, content, block)`` of the records in WARC files of version 1.0 or 1.1, gzipped or
+    plain: a map of the header fields by lower-case name, and the block as UTF-8 text and as it is
+    stored. A block may not hold the line that begins a record."""
+    lines = F.filter(F.split("head", "\r\n"), lambda x: F.contains(x, F.lit(":")))
     headers = F.map_from_entries(F.transform(lines, lambda x: F.struct(
         F.lower(F.substring_index(x, ":", 1)), F.trim(F.regexp_replace(x, "^[^:]*:", "")))))
     pieces = spark.read.option("lineSep", CUT).text(path).select(F.col("value").cast("binary"))
-    return pieces.mapInArrow(_join_pieces, "value binary").select(F.col("value").cast("string")) \
-        .select(headers.alias("headers"), F.regexp_replace(parts[1], r"\r\n\r\n?\z", "").alias("content"))
+    return pieces.mapInArrow(_join_pieces, "head string, block binary") \
+        .select(headers.alias("headers"), F.col("block").cast("string").alias("content"), "block")
+
+
+def _decode_responses(blocks: pa.Array) -> list[pa.Array]:
+    headers, pages = [], []
+    for block in blocks.to_pylist():
+        header, _, body = block.partition(b"\r\n\r\n")
+        headers.append(header.decode("utf-8", "replace"))
+        pages.append(decode_body(headers[-1], body))
+    return [pa.array(headers, pa.string()), pa.array(pages, pa.string())]
 
 
 def responses(records: DataFrame) -> DataFrame:
     """The response records of ``read_records`` as ``(record_id, url, date, payload_digest,
-    http_header, html)``: the digest that the archive gives, and the two parts of the block."""
-    field, parts = records["headers"], F.split("content", "\r\n\r\n", 2)
-    return records.where(field["warc-type"] == "response").select(
+    http_header, html)``: the digest that the archive gives, and the page by ``decode_body``."""
+    field = records["headers"]
+    found = records.where(field["warc-type"] == "response").select(
         field["warc-record-id"].alias("record_id"), field["warc-target-uri"].alias("url"),
-        field["warc-date"].alias("date"), field["warc-payload-digest"].alias("payload_digest"),
-        parts[0].alias("http_header"), F.get(parts, F.lit(1)).alias("html"))
+        field["warc-date"].alias("date"), field["warc-payload-digest"].alias("payload_digest"), "block")
+    return add_columns(found, "block", "http_header string, html string", lambda: _decode_responses,
+                       ["record_id", "url", "date", "payload_digest"])
 
 
 def page_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import zlib
 
-from strata.llm.warc import derive_records, page_text, read_records, responses, write_records
+import pytest
+
+from strata.llm.warc import decode_body, derive_records, page_text, read_records, responses, write_records
 
 PAGE = """<!DOCTYPE html><html><head><title>A &amp; B</title><style>p{}</style>
 <script>var t="</p><a href='/no'>";</script></head><body><!-- <p>gone</p> --><h1>Head</h1>
@@ -86,3 +89,46 @@ def test_both_versions_are_read(spark, tmp_out):
                                        f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n").encode()))
     found = {r.headers["warc-record-id"]: r.content for r in read_records(spark, tmp_out).collect()}
     assert found == {f"{v}-{i}": block for v in ("1.0", "1.1") for i, block in enumerate(blocks)}
+
+
+TEXT = "<p>caf\u00e9 cr\u00e8me</p>"
+CHUNKS = b"5\r\n<p>ca\r\n00B;x=y\r\nf\xc3\xa9 cr\xc3\xa8me<\r\n3\r\n/p>\r\n0\r\n\r\n"
+
+
+@pytest.mark.parametrize("fields, body, text", [
+    ("", TEXT.encode(), TEXT),
+    ("", TEXT.encode("latin-1"), TEXT),
+    ("Content-Type: text/html; Charset=ISO-8859-1", TEXT.encode("latin-1"), TEXT),
+    ("Content-Type: text/html; charset=no-such", TEXT.encode(), TEXT),
+    ("content-type: text/html; charset=latin1", b"\xef\xbb\xbf" + TEXT.encode(), TEXT),
+    ("", b"\xff\xfe" + TEXT.encode("utf-16-le"), TEXT),
+    ("", b'<meta charset="shift_jis">' + "\u6771\u4eac".encode("shift_jis"), '<meta charset="shift_jis">\u6771\u4eac'),
+    ("Transfer-Encoding: chunked", CHUNKS, TEXT),
+    ("Transfer-Encoding: chunked", TEXT.encode(), TEXT),  # joined by the crawler
+    ("Transfer-Encoding: chunked", b"ad\r\nthe first words", "the first words"),  # cut short
+    ("Content-Encoding: gzip", gzip.compress(TEXT.encode()), TEXT),
+    ("Content-Encoding: gzip", gzip.compress(b"<p>") + gzip.compress(TEXT.encode()), "<p>" + TEXT),
+    ("Content-Encoding: deflate", zlib.compress(TEXT.encode())[2:-4], TEXT),
+    ("Content-Encoding: gzip", TEXT.encode(), TEXT),  # unpacked by the crawler
+    ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked",
+     b"%x\r\n%b\r\n0\r\n\r\n" % (len(gzip.compress(CHUNKS)), gzip.compress(CHUNKS)), CHUNKS.decode()),
+    ("", b"", ""),
+])
+def test_pages_are_decoded(fields, body, text):
+    assert decode_body("HTTP/1.1 200 OK\r\n" + fields, body) == text
+
+
+def test_stored_bytes_reach_the_decoder(spark, tmp_out):
+    # A made-up crawl: one page in Latin-1, one packed and in chunks.
+    packed = gzip.compress(TEXT.encode())
+    blocks = [b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n" + TEXT.encode("latin-1"),
+              b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n"
+              + b"%x\r\n%b\r\n0\r\n\r\n" % (len(packed), packed)]
+    with open(tmp_out + "/crawl.warc.gz", "wb") as f:
+        for i, block in enumerate(blocks):
+            f.write(gzip.compress(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: %d\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+                                  % (i, len(block), block)))
+    crawled = responses(read_records(spark, tmp_out))
+    assert dict(crawled.select("record_id", "html").collect()) == {"0": TEXT, "1": TEXT}
+    made = derive_records(crawled, key="record_id").where("record_type = 'conversion'")
+    assert {r.content for r in made.collect()} == {"caf\u00e9 cr\u00e8me"}
