@@ -7,7 +7,7 @@ every key that the corpus can ask for, membership is exact for all of them, and
 tested against a few megabytes of bits without a join.
 
 A page asks for the ends of its host together with the beginnings of its path, in the few
-shapes (number of host labels, length of path) that the lists have.
+shapes (number of host labels, length of path) that the lists have, and for its whole address.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ class Rule(NamedTuple):
 RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"),
          Rule("allow", "www.example.com", "/en/"), Rule("block", "net", "/es/"),
          Rule("block", "net", "/fr/")]
+#: Addresses whose pages all have fewer visible characters are not worth another visit.
+LEAST_VISIBLE = 500
 BLOCKED_SITES = ["cheap-pills.example.com", "spam-farm.example.org"]
 
 
@@ -169,14 +171,33 @@ def listed_entries(spark: SparkSession, rules: list[Rule], sites: DataFrame) ->
                        F.length("path").alias("length")).distinct()
 
 
+def thin_addresses(pages: DataFrame, url: str = "url", html: str = "html",
+                   least: int = LEAST_VISIBLE) -> DataFrame:
+    """The distinct ``address`` (host and path) of pages that were almost empty each time they were
+    read: tags, scripts and styles left out and white space taken together, none of them has
+    ``least`` characters. A null page is empty; one without a host is not listed."""
+    bare = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+    visible = F.length(F.trim(F.regexp_replace(bare, r"\s+", " ")))
+    host = url_host(F.col(url))
+    return pages.select(host.alias("host"), F.concat(host, url_path(F.col(url))).alias("address"),
+                        F.coalesce(visible, F.lit(0)).alias("visible")) \
+        .where("host <> ''").groupBy("address").agg(F.max("visible").alias("visible")) \
+        .where(F.col("visible") < least).select("address")
+
+
+def _whole(address: Column) -> Column:
+    """The key of a whole address: no host or path has a ``#``."""
+    return F.concat(address, F.lit("#"))
+
+
 def filter_urls(pages: DataFrame, sites: DataFrame, rules: list[Rule] = RULES,
-                url: str = "url") -> DataFrame:
+                url: str = "url", addresses: DataFrame | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every row.
 
     The longest fitting rule decides (``rule`` is its host and path, the path beginning with
     a slash; of equally long ones that with the longer host). Without one, a page is blocked
-    if its host is on the list of ``sites`` (``site``) or below one of them. A null url, or
-    one without ``://``, has an empty host and path and is allowed.
+    if its host is on the list of ``sites`` (``site``) or below one of them, or if its host and
+    path are on that of ``addresses`` (``address``). A null url, or one without ``://``, has an empty host and path and is allowed.
     """
     spark = pages.sparkSession
     made = ["host", "path", "rule", "verdict"]
@@ -187,7 +208,12 @@ def filter_urls(pages: DataFrame, sites: DataFrame, rules: list[Rule] = RULES,
     if len(shapes) > MAX_SHAPES:
         raise ValueError(f"the lists have more than {MAX_SHAPES} shapes of keys")
     keys = url_keys(F.col("host"), F.col("path"), sorted(shapes))
-    verdicts = entries.groupBy("key").agg(F.bool_or(F.col("verdict") == "allow").alias("allow"),
+    listed = entries.select("key", "verdict")
+    if addresses is not None:
+        keys = F.array_append(keys, _whole(F.concat("host", "path")))
+        listed = listed.union(addresses.where("address is not null")
+                              .select(_whole(F.col("address")), F.lit("block")))
+    verdicts = listed.groupBy("key").agg(F.bool_or(F.col("verdict") == "allow").alias("allow"),
                                           F.bool_or(F.col("verdict") == "block").alias("block"))
     universe = checkpointed(split.select(F.explode(keys).alias("key")).distinct()
                             .join(verdicts, "key", "left").na.fill(False))
@@ -198,7 +224,7 @@ def filter_urls(pages: DataFrame, sites: DataFrame, rules: list[Rule] = RULES,
         blocked(*_all_hashed(F.col("_keys"))).alias("_block"))
     hits = F.filter(F.arrays_zip("_keys", "_allow", "_block"), lambda k: k["_allow"] | k["_block"])
     best = F.array_max(F.transform(hits, lambda k: F.struct(
-        F.contains(k["_keys"], F.lit("/")).alias("ruled"), F.length(k["_keys"]).alias("long"),
+        (F.contains(k["_keys"], F.lit("/")) & ~F.endswith(k["_keys"], F.lit("#"))).alias("ruled"), F.length(k["_keys"]).alias("long"),
         F.instr(k["_keys"], "/").alias("host"), k["_keys"].alias("key"), k["_block"].alias("block"))))
     return tested.withColumn("_best", best).select(
         *rest, "host", "path", F.when(F.col("_best.ruled"), F.col("_best.key")).alias("rule"),
@@ -206,6 +232,8 @@ def filter_urls(pages: DataFrame, sites: DataFrame, rules: list[Rule] = RULES,
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts for all pages by the default rules and blocked sites."""
+    """Verdicts for all pages by the default rules, the blocked sites and the addresses whose
+    stored pages are almost empty."""
     sites = spark.createDataFrame([(s,) for s in BLOCKED_SITES], "site string")
-    return filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), sites).drop("url")
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages.select("page_id", "url"), sites, addresses=thin_addresses(pages)).drop("url")
