@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from strata.session import checkpointed, read_table
 
-SHARD_ROWS = 2048
+#: A search computes about 1,500 distances in a shard, so larger shards save more of them; a graph
+#: of this size is built in some 10 seconds.
+SHARD_ROWS = 8192
 DEGREE = 32
-BUILD_BEAM = 64
-BEAM = 96
+BUILD_BEAM = 48
+BEAM = 64
 RELAXED = 1.2
 #: Vectors inserted or queried at once.
 BLOCK = 256

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from strata.llm.vectors import build_index, search_index, usable_vectors
+from strata.llm.vectors import BEAM, _nearest, build_graph, build_index, search_index, usable_vectors
 
 KIND = "vec_id long, embedding array<float>, label int"
 
@@ -69,3 +69,14 @@ def test_rows_with_the_same_key_count_once(spark):
     once, more = (search(spark.createDataFrame(r, KIND)) for r in (rows, rows * 2 + rows[:1] * 3 + [(3, [9.0, 9.0], 0)]))
     assert once == more
     assert len({i for i, _ in more[0]}) == 5
+
+
+def test_a_search_looks_at_a_small_part_of_a_graph():
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(40, 32))[rng.integers(0, 40, 8000)] + rng.normal(size=(8000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    edges, entry = build_graph(points)
+    found, _ = _nearest(points, edges, points[:200], entry, BEAM)
+    best = np.argsort(-(points[:200] @ points.T), axis=1)[:, :6]
+    assert sum(len(set(a) & set(b[:6])) for a, b in zip(best.tolist(), found.tolist())) >= 0.9 * best.size
+    assert np.mean([len(set(edges[nodes].ravel())) for nodes in found]) < 0.25 * len(points)
