@@ -166,8 +166,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = add_secrets(read_table(spark, data_dir, "documents"), scratch_path(spark, "secrets"),
                         keep=["doc_id"])
     base = F.filter("secrets", lambda s: s["rule"] < len(BASE_RULES))
+
+    def of_rule(number: int) -> Column:
+        return F.filter("secrets", lambda s: s["rule"] == number)
+
     return found.select(
         "doc_id",
-        *[F.size(F.filter("secrets", lambda s, i=i: s["rule"] == i)).cast("long").alias(f"n_{r.kind}")
-          for i, r in enumerate(BASE_RULES)],
+        *[F.size(of_rule(i)).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(BASE_RULES)],
         F.sha2(describe(base), 256).alias("base_sha256"), describe(F.col("secrets")).alias("spans"))
