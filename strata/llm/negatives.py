@@ -1,7 +1,9 @@
 """Hard negatives for contrastive training: other labels' vectors that score close to a positive.
 
-Anchors meet all rows in blocks, so that scores are matrix products. A block passes on only what
-may be among an anchor's first: its best positives, and, once the anchor's positives are known,
+Rows are dealt into blocks, and every anchor is sent to each block, where scores are matrix
+products. A task holds one block, its vectors packed, while the anchors stream past it a few at a
+time, so its memory does not grow with the table. A block passes on only what may be among an
+anchor's first: its best positives, and, once the anchor's positives are known,
 the first negatives in the score window of each. These pairs are then put in order by a secondary
 sort: partitioned by anchor, and sorted within partitions by anchor, falling score and id. One
 pass over each partition opens a window at every positive and gives out the negatives that fall
@@ -33,15 +35,8 @@ def _rows(df: DataFrame, anchors: Column, key: str, vector: str, label: str, sca
         .select("id", "r.*", F.size("r.vector").alias("width"))
 
 
-def _blocks(rows: DataFrame, size: int, number: str, *more: str) -> tuple[DataFrame, int]:
-    """The rows in blocks of about ``size`` of one width, in the order of their ids."""
-    blocks = max(1, -(-rows.count() // size))
-    packed = F.sort_array(F.collect_list(F.struct("id", "label", "vector", *more)))
-    return rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(number), "width").agg(packed.alias(number + "s")), blocks
-
-
-def _matrix(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, labels, vectors = (rows.field(i) for i in range(3))
+def _matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, labels, vectors = (rows.column(c) for c in ("id", "label", "vector"))
     return ids.to_numpy(), labels.to_numpy(), vectors.flatten().to_numpy().reshape(len(rows), -1)
 
 
@@ -80,38 +75,57 @@ def mine_negatives(df: DataFrame, anchors: Column, key: str = "vec_id", vector:
     smallest by label and vector counts. Scores must fit 64 bits.
     """
     rows = checkpointed(_rows(df, anchors, key, vector, label, scale))
-    blocks, count = _blocks(rows, block_rows, "block")
-    blocks = checkpointed(blocks)
-    meet = F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block")
+    count = max(1, -(-rows.count() // block_rows))
+    kinds = ["block", "width", "asking"]
     pair = "anchor_id long, score long, is_negative boolean, id long"
 
     def score(asked: DataFrame, windows: bool) -> DataFrame:
         """What each block contributes: positives, or the negatives in the known windows."""
+        def contribution(part: pa.RecordBatch, other: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+            (anchor, anchor_label, a), (ids, labels, b) = _matrix(part), other
+            scores = _scores(a, b)
+            same = anchor_label[:, None] == labels
+            if windows:
+                chosen = np.zeros(scores.shape, bool)
+                known = part.column("scores").to_pylist()
+                for k in range(positives):
+                    p = np.array([[s[k] if k < len(s) else np.nan] for s in known], scores.dtype)
+                    inside = ~same & (window[0] * p <= 100 * scores) & (100 * scores <= window[1] * p)
+                    chosen |= _first(scores, inside.astype(bool), negatives)
+            else:
+                chosen = _first(scores, same & (anchor[:, None] != ids), positives)
+            one, two = np.nonzero(chosen)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(anchor[one]), pa.array([int(s) for s in scores[one, two]], pa.int64()),
+                 pa.array(np.full(len(one), windows)), pa.array(ids[two])],
+                names=["anchor_id", "score", "is_negative", "id"])
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, parts = None, []
             for batch in batches:
-                for i in range(len(batch)):
-                    own, other = batch.column("asked")[i].values, batch.column("blocks")[i].values
-                    (anchor, anchor_label, a), (ids, labels, b) = _matrix(own), _matrix(other)
-                    scores = _scores(a, b)
-                    same = anchor_label[:, None] == labels
-                    if windows:
-                        chosen = np.zeros(scores.shape, bool)
-                        known = own.field(3).to_pylist()
-                        for k in range(positives):
-                            p = np.array([[s[k] if k < len(s) else np.nan] for s in known], scores.dtype)
-                            inside = ~same & (window[0] * p <= 100 * scores) & (100 * scores <= window[1] * p)
-                            chosen |= _first(scores, inside.astype(bool), negatives)
-                    else:
-                        chosen = _first(scores, same & (anchor[:, None] != ids), positives)
-                    one, two = np.nonzero(chosen)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor[one]), pa.array([int(s) for s in scores[one, two]], pa.int64()),
-                         pa.array(np.full(len(one), windows)), pa.array(ids[two])],
-                        names=["anchor_id", "score", "is_negative", "id"])
-
-        packed = _blocks(asked, BLOCK_ANCHORS, "ask", *(["scores"] if windows else []))[0]
-        return packed.select("width", F.col("asks").alias("asked"), meet).join(blocks, ["block", "width"]) \
-            .select("asked", "blocks").mapInArrow(run, pair)
+                kind = np.stack([batch.column(k).cast(pa.int64()).to_numpy() for k in kinds])
+                cuts = np.flatnonzero((kind[:, 1:] != kind[:, :-1]).any(axis=0)) + 1
+                for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                    *block, asks = kind[:, start].tolist()
+                    if block != current:
+                        current, parts = block, []
+                    if not asks:
+                        parts.append(_matrix(batch.slice(start, end - start)))
+                        continue
+                    if len(parts) > 1:
+                        parts = [tuple(np.concatenate(c) for c in zip(*parts))]
+                    for at in range(start, end, BLOCK_ANCHORS) if parts else ():
+                        yield contribution(batch.slice(at, min(BLOCK_ANCHORS, end - at)), parts[0])
+
+        own = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        values = ["width", "id", "label", "vector"]
+        held = rows.select(own.alias("block"), *values, F.lit(False).alias("asking"),
+                           F.lit(None).cast("array<long>").alias("scores"))
+        sent = asked.select(every.alias("block"), *values, F.lit(True).alias("asking"),
+                            F.col("scores") if windows else F.lit(None).cast("array<long>").alias("scores"))
+        return held.union(sent).repartitionById(count, "block") \
+            .sortWithinPartitions(*kinds, "id").mapInArrow(run, pair)
 
     asking = rows.where("asks")
     best = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "id")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
@@ -52,3 +53,9 @@ def test_repeated_rows_large_numbers_and_none(spark):
     assert set(mined(spark, large, 10)) == plain(large, 10)
     assert mined(spark, rows[:1], 10) == []
     assert mined(spark, [(None, None, None, None)], 10) == []
+
+
+def test_no_row_holds_the_vectors_of_many(spark):
+    rows = spark.createDataFrame([(i, [1.0, float(i)], i % 2, "") for i in range(20)], KIND)
+    plan = mine_negatives(rows, rows["vec_id"] % 10 == 0)._jdf.queryExecution().optimizedPlan().toString()
+    assert "vector" in plan and not re.search(r"collect_(list|set)\([^)]*vector", plan)
