@@ -259,7 +259,7 @@ def tmax_pipeline(features: list[str], max_iter: int = 100, seed: int = SEED) ->
 
 def fit_tmax_model(train: DataFrame, features: list[str], max_iter: int = 100,
                    seed: int = SEED) -> PipelineModel:
-    train = train.cache()
+    train = train.select(*features, "tmax").cache()
     try:
         return tmax_pipeline(features, max_iter, seed).fit(train)
     finally:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -227,15 +230,24 @@ def compare_unseen(highs: DataFrame, max_iter: int = 100) -> DataFrame:
     """``(features, data, n, r2, rmse)``: how well the daily-high model, with and without
     yesterday's high, fits its training rows, other rows of the same stations, and stations
     that it never saw. Both models learn from the same rows; without any, nothing is scored.
+    They are fitted side by side, as the many short jobs of one leave cores free.
     """
     rows = checkpointed(ml.mark_unseen_stations(
         ml.complete_rows(ml.previous_day_features(highs), ml.TMAX_FEATURES)))
     training = rows.where("data = 'training'")
     sets = highs.sparkSession.createDataFrame([("training",), ("validation",), ("unseen",)], "data string")
+    kinds = {"without_yesterday": ml.CALENDAR_FEATURES, "with_yesterday": ml.TMAX_FEATURES}
+
+    def fit(features: list[str]) -> PipelineModel:
+        return ml.fit_tmax_model(training, features, max_iter)
+
+    models = [None, None]
+    if not training.isEmpty():
+        with ThreadPoolExecutor(len(kinds)) as pool:
+            models = [f.result() for f in [pool.submit(inheritable_thread_target(fit), k) for k in kinds.values()]]
     found = []
-    for name, features in (("without_yesterday", ml.CALENDAR_FEATURES), ("with_yesterday", ml.TMAX_FEATURES)):
-        scored = rows.withColumn("prediction", F.lit(0.0)).limit(0) if training.isEmpty() else \
-            ml.fit_tmax_model(training, features, max_iter).transform(rows)
+    for name, model in zip(kinds, models):
+        scored = model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0)).limit(0)
         found.append(sets.join(ml.regression_scores(scored, by=("data",)), "data", "left").select(
             F.lit(name).alias("features"), "data", F.coalesce("n", F.lit(0)).alias("n"), "r2", "rmse"))
     return found[0].union(found[1])

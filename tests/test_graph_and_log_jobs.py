@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections import Counter
 
 import pytest
@@ -67,3 +68,15 @@ def test_later_readings_are_scored_by_a_model_of_earlier_ones(spark, data_root,
     assert {r.month: r.n for r in found} == Counter(d.replace(day=1) for d in late)
     one = highs.limit(1)
     assert models.later_scores(one, tmp_out + "/none", max_iter=2).count() == 0
+
+
+def test_both_models_are_fitted_side_by_side(spark, data_root, monkeypatch):
+    both, fit = threading.Barrier(2), ml.fit_tmax_model
+
+    def fit_when_both_have_begun(*args):
+        both.wait(timeout=60)
+        return fit(*args)
+
+    monkeypatch.setattr(ml, "fit_tmax_model", fit_when_both_have_begun)
+    found = models.compare_unseen(read_table(spark, data_root + "/sf0.001", "daily_highs"), max_iter=1).collect()
+    assert len({(r.features, r.data) for r in found}) == len(found) == 6
