@@ -6,10 +6,10 @@ difference. Each chunk is therefore indexed once for every value that may be wro
 values, and all such pairs meet under an equal key. At a similarity of 0.8 a pair is missed with
 a chance of about 2 in 100,000, and less above. Links are confirmed on the full sets.
 
-Equal sets are one node. Where many documents share keys, they are not all paired: in every round
-each meets one document of its key, and those that are then in one group need not meet any more.
-Once few pairs of different groups are left, all of them are looked at, so no link between groups
-is lost.
+Equal sets are one node. Where many documents share keys, they are not all paired: each first
+meets the hub of its key, the one with the fewest shingles of its own, and those then in one group
+need not meet any more. Documents of different groups meet under their rarest shingles only: two
+similar sets have one in common among the few that either can miss, so no link is lost.
 """
 
 from __future__ import annotations
@@ -36,9 +36,11 @@ TOGETHER = 1 << 14
 _MIX = np.array([[xxhash.xxh64_intdigest(f"{kind} {i}") for i in range(VALUES)] for kind in ("xor", "times")],
                 np.uint64)[:, :, None] | np.uint64(1)
 KEY = ["chunk", "bits"]
-#: Pairs to look at for each row of the index, on average; where there are more, groups are joined
-#: first.
+#: Pairs of different groups under equal keys for each row of the index, on average; where there
+#: are more, other hubs are tried.
 PAIRS = 128
+#: Hubs are tried again only if they linked at least one in so many of the pairs that met.
+WORTHWHILE = 20
 
 
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
@@ -111,7 +113,7 @@ class _Sets:
             .where((100 * F.least(a, b) >= self.percent * F.greatest(a, b)) & (apart <= MOST_DIFFERENT)) \
             .select("a", "b", (a + b).alias("sizes"))
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-        return checkpointed(self._with(likely, self.sets).where(
+        return checkpointed(self._with(likely, self.sets.drop("size")).where(
             100 * common >= self.percent * (F.col("sizes") - common)).select("a", "b"))
 
 
@@ -119,34 +121,69 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _between_groups(rows: DataFrame) -> DataFrame:
+    """The keys of ``rows`` under which several groups meet, with the ``main`` group, the smallest
+    label, which is likely that of the largest, and the ``size`` of the key."""
+    return rows.groupBy(*KEY).agg(F.min("label").alias("main"), F.max("label").alias("hi"),
+                                  F.count("*").alias("size")).where("main < hi").drop("hi")
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``(shingle, node, size, rest)``: the rarest shingles of every set that several sets have.
+
+    Shingles are ordered from the rarest to the most frequent; ``rest`` counts the set's shared
+    ones from this on. What two sets have in common lies in both from their first common shingle
+    on, so rows with too small a rest are left out, and sets that can be similar to none with them.
+    """
+    each = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = each.join(often, "shingle").groupBy("node", "size") \
+        .agg(F.count("*").alias("all"), F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    return checkpointed(
+        shared.select("node", "size", "all", F.posexplode("shared").alias("at", "one"))
+        .select("one.shingle", "node", "size", (F.col("all") - F.col("at")).alias("rest"))
+        .where(100 * F.col("rest") >= percent * F.col("size")))
+
+
+def _rare_pairs(rare: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes with different labels that may be similar: those with enough
+    shared shingles from a common one on."""
+    first = checkpointed(rare.join(groups, "node"))
+    # Of two nodes with different labels, one has not the main label of their shingle.
+    mains = first.groupBy("shingle").agg(F.min("label").alias("main"), F.max("label").alias("hi")).where("main < hi")
+    a, b = first.join(mains, "shingle").where("label != main").alias("a"), first.alias("b")
+    return a.join(b, "shingle").where(
+        (F.col("a.label") != F.col("b.label"))
+        & ((F.col("b.label") == F.col("a.main")) | (F.col("a.node") < F.col("b.node")))
+        & ((100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.size") + F.col("b.size")))
+    ).select(*_pair("a.node", "b.node"))
+
+
 def _find_links(members: DataFrame, sets: _Sets) -> DataFrame:
     """Links that join all nodes which similar pairs under any key of ``members`` join."""
     links = members.sparkSession.createDataFrame([], "a long, b long")
-    rows = members.withColumn("label", F.col("node"))
-    turn, joined = 0, True
+    rare = _rare_shingles(sets.sets, sets.percent)
+    shares = rare.groupBy("node").agg((F.max("rest") / F.max("size")).alias("share"))
+    rows = checkpointed(members.join(shares, "node").withColumn("label", F.col("node")))
+    total, turn = rows.count(), 0
     while True:
-        # Of two nodes with different labels, one has not the main label of their key. That is the
-        # smallest, which is likely that of the largest group.
-        mains = rows.groupBy(*KEY).agg(F.min("label").alias("main"), F.max("label").alias("hi"),
-                                       F.count("*").alias("size"))
-        others = rows.join(mains.where("main < hi").drop("hi"), KEY).where("label != main")
-        work = others.agg(F.sum("size")).first()[0] or 0
-        if work <= PAIRS * rows.count() or not joined:
-            break
-        # Each meets one other of its key, which has then met all and can go.
-        turn += 1
-        hub = F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(turn)))
-        hubs = rows.groupBy(*KEY).agg(hub.alias("hub"), F.min("label").alias("lo"), F.max("label").alias("hi"))
-        met = rows.join(hubs.where("lo < hi").select(*KEY, "hub"), KEY).where("node != hub.node")
-        found = sets.confirm(met.where("label != hub.label").select(*_pair("node", "hub.node")))
-        joined = not found.isEmpty()
+        order = F.xxhash64("node", F.lit(turn)) if turn else F.col("share")
+        hubs = rows.groupBy(*KEY).agg(F.max(F.struct(order.alias("order"), "node", "label")).alias("hub"))
+        met = checkpointed(rows.join(hubs, KEY).where("label != hub.label")
+                           .select(*_pair("node", "hub.node")).distinct())
+        found = sets.confirm(met)
         links = checkpointed(links.union(found))
-        rows = checkpointed(met.select(*KEY, "node").join(connected_components(links), "node", "left")
+        rows = checkpointed(rows.drop("label").join(connected_components(links), "node", "left")
                             .withColumn("label", F.coalesce("label", "node")))
-    a, b = others.alias("a"), rows.alias("b")
-    rest = a.join(b, KEY).where((F.col("a.label") != F.col("b.label"))
-                                & ((F.col("b.label") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))))
-    return links.union(sets.confirm(rest.select(*_pair("a.node", "b.node")))) if work else links
+        mixed = rows.join(_between_groups(rows), KEY)
+        work = mixed.where("label != main").agg(F.sum("size")).first()[0] or 0
+        if work <= PAIRS * total or WORTHWHILE * found.count() < met.count():
+            break
+        turn += 1
+    if not work:
+        return links
+    groups = checkpointed(mixed.select("node", "label").distinct())
+    return links.union(sets.confirm(_rare_pairs(rare, groups, sets.percent)))
 
 
 def group_similar(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = 2,
@@ -170,10 +207,13 @@ def group_similar(df: DataFrame, text: str = "text", key: str = "doc_id", width:
     texts = known.select("_content", text).dropDuplicates(["_content"]).join(asked, "_content")
 
     def start():
-        return lambda values: [_lists([shingle_set(t.as_py(), width).view(np.int64)
-                                       for t in values.cast(pa.binary())], pa.int64())]
+        def compute(values: pa.Array) -> list[pa.Array]:
+            made = [shingle_set(t.as_py(), width).view(np.int64) for t in values.cast(pa.binary())]
+            return [pa.array([len(s) for s in made], pa.int64()), _lists(made, pa.int64())]
+
+        return compute
 
-    sets = checkpointed(add_columns(texts, text, "shingles array<long>", start, ["node"]))
+    sets = checkpointed(add_columns(texts, text, "size long, shingles array<long>", start, ["node"]))
     labels = connected_components(_find_links(members, _Sets(nodes, sets, percent)))
     least = rows.where("node is not null").groupBy("node").agg(F.min(key).alias("least")) \
         .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))

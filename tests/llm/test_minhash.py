@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import Row
 
+from strata.llm import minhash
 from strata.llm.minhash import group_similar
 from strata.llm.shingles import shingle_hashes
 
@@ -56,6 +57,28 @@ def test_a_large_group_of_copies_that_are_only_partly_similar(spark):
     assert found(df) == want
 
 
+def test_few_pairs_are_compared_in_a_large_group_of_near_copies(spark, monkeypatch):
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base)]
+    for i in range(250):  # copies made up for the test, each with one to eight words of its own
+        words = list(base)
+        for at in rng.sample(range(100), 1 + i % 8):
+            words[at] = f"own{i}at{at}"
+        texts.append(" ".join(words))
+    compared = []
+    confirm = minhash._Sets.confirm
+
+    def counted(self, pairs):
+        compared.append(pairs.distinct().count())
+        return confirm(self, pairs)
+
+    monkeypatch.setattr(minhash._Sets, "confirm", counted)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert found(df) == plain_groups(dict(enumerate(texts)))
+    assert sum(compared) < 4 * len(texts)
+
+
 @pytest.mark.parametrize("window", [1, 5, 64])
 def test_shingles_do_not_depend_on_the_window(texts, window):
     for text in texts.values():
