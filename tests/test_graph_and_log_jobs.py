@@ -36,6 +36,26 @@ def test_cores_equal_peeling(spark, seed):
     assert {r.node: (r.neighbours, r.core) for r in found.collect()} == plain_cores(nodes, links)
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_late_rounds_for_cores_read_only_unsettled_links(spark, monkeypatch, seed):
+    rng, read, fallen = random.Random(seed), [], graph._fallen
+
+    def counted(links, state):
+        read.append(links.count())
+        return fallen(links, state)
+
+    monkeypatch.setattr(graph, "_fallen", counted)
+    monkeypatch.setattr(graph, "LINKS_PER_PARTITION", 40)
+    # A dense part, a chain that falls apart from its ends, and links between them.
+    links = {(rng.randrange(30), rng.randrange(30) // rng.choice([1, 4])) for _ in range(250)}
+    links |= {(n, n + 1) for n in range(100, 116)} | {(rng.randrange(30), 200 + rng.randrange(9)) for _ in range(20)}
+    nodes = {n for link in links for n in link}
+    found = graph.core_depths(spark.createDataFrame([(n,) for n in nodes], "node long"),
+                              spark.createDataFrame([*links], "src long, dst long"))
+    assert {r.node: (r.neighbours, r.core) for r in found.collect()} == plain_cores(nodes, links)
+    assert len(read) > 5 and 4 * read[-1] < read[0]
+
+
 def test_link_cores_of_the_table(spark, data_root):
     found = graph_jobs.link_cores(spark, data_root + "/sf0.001")
     lines = read_table(spark, data_root + "/sf0.001", "link_lines")
