host_sessions: sum up requests by time slot before they are shuffled

Symptom: grouping requests into visits shuffled 82 MB for 0.03 GB of log lines; nearly every request moved twice, then each day's visits once more.
Evidence: the first sum was by second, which left 1,335,073 of 1,515,000 rows; these were shuffled by second, again by day, and 499,844 daily visits by host.
Fix: requests of a host within one slot as long as the gap always belong to one visit, so they are summed up by slot in each task; one shuffle by slot and one by host remain.
Effect: at 1 GB of input CPU 429 -> 329 s, shuffle 0.82 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 302 -> 252 MB; at 6 GB of input CPU 1694 -> 1227 s, shuffle 4.94 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 1074 -> 705 MB; with hot keys, at 1 GB of input CPU 433 -> 356 s, shuffle 0.82 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import LOG_LINE_PATTERN, require, wall_clock
@@ -116,36 +116,29 @@ def traffic_correlation(requests: DataFrame, with_sums: bool = False) -> DataFra
         "*", F.lit(r).cast("double").alias("r"), F.lit(r2).cast("double").alias("r2"))
 
 
-def _merge_visits(spans: DataFrame, keys: list[str], gap: Column) -> DataFrame:
-    """Join the time spans of each group of ``keys`` that are at most ``gap`` apart."""
-    earlier = Window.partitionBy(*keys).orderBy("session_start")
-    last = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(F.col("session_start") > last + gap, F.lit(False)).cast("bigint")
-    return (spans.withColumn("_begins", begins)
-            .withColumn("_visit", F.sum("_begins").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*keys, "_visit")
-            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-                 F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"))
-            .drop("_visit"))
-
-
 def host_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """``(host, session_start, session_end, requests, total_bytes)`` per visit of a host; a visit
     ends where the next request comes more than ``gap_minutes`` later.
 
-    Requests are first summed up by second, then joined into visits within each day, and only
-    these are brought together by host, so a crawler's requests never meet in one task.
-    Requests without a real time are left out.
+    A host's requests within one time slot as long as the gap always belong to one visit, so they
+    are summed up before any are moved, and only these sums are brought together by host: a
+    crawler's requests never meet in one task. Requests without a real time are left out.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    seconds = (requests.where(F.col("datetime").isNotNull())
-               .groupBy("host", F.col("datetime").alias("session_start"))
-               .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"))
-               .withColumn("session_end", F.col("session_start"))
-               .withColumn("day", F.to_date("session_start")))
-    daily = _merge_visits(seconds, ["host", "day"], gap)
-    return _merge_visits(daily, ["host"], gap).select(
-        "host", "session_start", "session_end", "requests", "total_bytes")
+    slot = F.window("datetime", f"{gap_minutes} minutes").start if gap_minutes > 0 else F.col("datetime")
+    slots = (requests.where(F.col("datetime").isNotNull())
+             .groupBy("host", slot.alias("slot"))
+             .agg(F.min("datetime").alias("session_start"), F.max("datetime").alias("session_end"),
+                  F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes")))
+    earlier = Window.partitionBy("host").orderBy("session_start")
+    last = F.lag("session_end").over(earlier)
+    begins = F.coalesce(F.col("session_start") > last + gap, F.lit(False)).cast("bigint")
+    return (slots.withColumn("_begins", begins)
+            .withColumn("_visit", F.sum("_begins").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("host", "_visit")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"))
+            .drop("_visit"))
 
 
 def page_transitions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import graph, logs, ml, orders
@@ -89,6 +92,25 @@ def test_visits_join_at_the_gap_and_across_midnight(spark):
                      ("h", dt.datetime(2020, 1, 5), dt.datetime(2020, 1, 5), 1, 1)]
 
 
+@pytest.mark.parametrize("gap", [0, 1, 30])
+def test_visits_match_a_walk_through_the_requests(spark, gap):
+    draw = random.Random(gap)
+    begin = dt.datetime(1969, 12, 31, 12)
+    made = [(draw.choice(["crawler", "crawler", "a", None]),
+             begin + dt.timedelta(seconds=draw.choice([1, 60, 1800]) * draw.randrange(60)),
+             draw.choice([None, 0, 7])) for _ in range(300)]
+    made.append(("quiet", begin, None))
+    visits = []
+    for host, at, size in sorted(made + made[:20], key=lambda r: (str(r[0]), r[1])):
+        if not visits or visits[-1][0] != host or at - visits[-1][2] > dt.timedelta(minutes=gap):
+            visits.append([host, at, at, 0, None])
+        visit = visits[-1]
+        visit[2], visit[3] = at, visit[3] + 1
+        visit[4] = visit[4] if size is None else (visit[4] or 0) + size
+    requests = spark.createDataFrame(made + made[:20], "host string, datetime timestamp_ntz, bytes long")
+    assert Counter(map(tuple, logs.host_sessions(requests, gap).collect())) == Counter(map(tuple, visits))
+
+
 def test_unseen_stations(spark):
     def highs(stations: int):
         return spark.range(stations * 20).select(
