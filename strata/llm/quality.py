@@ -219,16 +219,29 @@ def _features(values: pa.Array) -> list[pa.Array]:
             pa.ListArray.from_arrays(lists, share)]
 
 
+def training_sample(labelled: DataFrame, text: str, quality: str, key: str, rows: int) -> DataFrame:
+    """``(text, label, fold)`` of about ``rows`` rows with quality 0 or 1, drawn by a hash of ``key``.
+
+    The drawn keys are found without any text and broadcast; there are about ``rows`` at most,
+    however large the input is. Where ``labelled`` joins documents to their labels, Spark applies
+    the keys to the documents first, so that no other text is shuffled.
+    """
+    labelled = labelled.where(F.col(quality).isin(0, 1))
+    count = labelled.count()
+    place = F.pmod(F.xxhash64(F.lit("quality sample"), F.col(key)), F.lit(1 << 32)) / (1 << 32)
+    drawn = labelled.where(place * count < rows)
+    keys = F.broadcast(drawn.select(F.col(key).alias("drawn_key")).distinct())
+    return (drawn.join(keys, F.col(key).eqNullSafe(F.col("drawn_key")), "left_semi")
+            .select(text, F.col(quality).cast("double").alias("label"),
+                    F.pmod(F.xxhash64(F.lit("fold"), F.col(key)), F.lit(4)).alias("fold")))
+
+
 def train_quality_model(labelled: DataFrame, text: str = "text", quality: str = "quality",
                         key: str = "doc_id", rows: int = 12_000) -> QualityModel:
     """Fit on about ``rows`` labelled rows (quality 1 good, 0 bad), drawn by a hash of
     ``key``; a quarter of them only calibrates. Rows without a label do not count, and with
     fewer than two classes the model gives every text probability 1."""
-    labelled = labelled.where(F.col(quality).isin(0, 1))
-    count = labelled.count()
-    drawn = F.pmod(F.xxhash64(F.lit("quality sample"), F.col(key)), F.lit(1 << 32)) / (1 << 32)
-    sample = labelled.withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), F.col(key)), F.lit(4))) \
-        .where(drawn * count < rows).select(text, F.col(quality).cast("double").alias("label"), "fold")
+    sample = training_sample(labelled, text, quality, key, rows)
     vector = F.udf(lambda i, v: Vectors.sparse(2 * BUCKETS, i, v), VectorUDT())
     # The vectors are made after the checkpoint, so no task has two Python workers at once;
     # the regression keeps its own copy of the rows, so they are not cached here.

@@ -26,3 +26,18 @@ def duck_rows(con, sql: str) -> tuple[Counter, list[str]]:
     rel = con.execute(sql)
     got = Counter(tuple(norm(x) for x in r) for r in rel.fetchall())
     return got, [d[0] for d in rel.description]
+
+
+def shuffled(df, metric: str) -> list[int]:
+    """A metric of each shuffle of ``df``, which has been collected: ``shuffleRecordsWritten``
+    (rows) or ``dataSize`` (bytes)."""
+    found, todo = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "Exchange":
+            found.append(node.metrics().apply(metric).value())
+        below = node.children()
+        todo += [below.apply(i) for i in range(below.size())]
+        if node.nodeName().endswith("QueryStage"):
+            todo.append(node.plan())
+    return found

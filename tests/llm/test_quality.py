@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import quality
-from strata.llm.quality import judge_quality, train_quality_model
+from strata.llm.quality import judge_quality, train_quality_model, training_sample
+from tests.helpers import shuffled
 
 
 def plain(text: str | None) -> tuple:
@@ -55,6 +56,25 @@ def test_without_two_classes_only_the_fixed_rules_count(docs):
         assert found.where("kept = base_failed").count() == 0
 
 
+def test_only_texts_with_a_drawn_label_are_shuffled(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.col("id").cast("string"), 500).alias("text"))
+    labels = spark.range(0, 2000, 40).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only an explicit one counts
+    try:
+        sample = training_sample(docs.join(labels, "doc_id"), "text", "quality", "doc_id", 12_000)
+        assert {r.text for r in sample.collect()} == {str(i) * 500 for i in range(0, 2000, 40)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(shuffled(sample, "dataSize")) < 300_000  # all texts: 3.4 MB
+
+
+def test_rows_without_a_key_and_repeated_keys_are_drawn_as_others(spark):
+    made = [(None, "a", 1), (None, "b", 0), (1, "c", 1), (1, "c", 1), (1, None, 0), (2, "d", None), (3, "e", 2)]
+    rows = spark.createDataFrame(made, "doc_id long, text string, quality int")
+    sample = training_sample(rows, "text", "quality", "doc_id", 12_000).collect()
+    assert Counter((r.text, r.label) for r in sample) == Counter((t, q) for _, t, q in made if q in (0, 1))
+
+
 def test_odd_text_order_does_not_matter(docs):
     rng = random.Random(5)
     model = train_quality_model(labelled(docs, 1))
