sales_report: count orders without shuffling every item once per subtotal

Symptom: a report of 2,106 rows shuffled 62 MB for 0.01 GB of orders, line items and parts.
Evidence: counting different orders for each subtotal made 1,351,900 rows of 730,999 and shuffled them, 34 of the 62 MB.
Fix: an order's rows are together after the join, so each order is marked there at its first month and first brand; subtotals add up the marks, and only sums are shuffled.
Effect: at 1 GB of input CPU 326 -> 270 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 386 -> 266 MB; at 6 GB of input CPU 1087 -> 634 s, shuffle 3.56 -> 1.62 GB, spill 1.53 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 2531 -> 1712 MB; with hot keys, at 1 GB of input CPU 300 -> 255 s, shuffle 0.70 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 352 -> 266 MB.

@@ -8,7 +8,7 @@ if every such part has a null name).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.reports import order_line
@@ -163,17 +163,24 @@ def sales_report(headers: DataFrame, lines: DataFrame, parts: DataFrame) -> Data
     (the other column null) and a grand total (both null).
 
     Repeats of a line item count once; items without an order or a part are left out. Items are
-    summed up by order first, so that counting different orders moves one row for each order and
-    brand.
+    summed up by order first. An order has its brands in each of its months, so it is counted at
+    its first brand for a month and at its first month for a brand, and only sums are shuffled.
     """
     item = ["orderkey", "linenumber", "partkey", "quantity", "extendedprice", "discount"]
     revenue = F.col("extendedprice") * (F.lit(1).cast("decimal(4,2)") - F.col("discount"))
     sold = lines.select(item).distinct() \
-        .join(headers.select("orderkey", F.trunc("orderdate", "month").alias("month")), "orderkey") \
         .join(parts.select("partkey", "brand"), "partkey") \
+        .join(headers.select("orderkey", F.trunc("orderdate", "month").alias("month")), "orderkey") \
         .groupBy("month", "brand", "orderkey") \
         .agg(F.sum("quantity").alias("quantity"), F.sum(revenue).alias("revenue"))
-    return sold.cube("month", "brand").agg(
-        F.count_distinct("orderkey").alias("orders"),
+    first_month, first_brand = (F.col(c).eqNullSafe(F.min(c).over(Window.partitionBy("orderkey")))
+                                for c in ("month", "brand"))
+    marked = sold.select("month", "brand", "quantity", "revenue",
+                         first_month.alias("first_month"), first_brand.alias("first_brand"))
+    all_months, all_brands = F.grouping("month") == 1, F.grouping("brand") == 1
+    return marked.cube("month", "brand").agg(
+        F.when(all_months & all_brands, F.count_if(F.col("first_month") & F.col("first_brand")))
+        .when(all_months, F.count_if("first_month")).when(all_brands, F.count_if("first_brand"))
+        .otherwise(F.count(F.lit(1))).alias("orders"),
         F.sum("quantity").cast("decimal(38,2)").alias("quantity"),
         F.sum("revenue").cast("decimal(38,4)").alias("revenue"))

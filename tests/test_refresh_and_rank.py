@@ -92,6 +92,30 @@ def test_visits_join_at_the_gap_and_across_midnight(spark):
                      ("h", dt.datetime(2020, 1, 5), dt.datetime(2020, 1, 5), 1, 1)]
 
 
+def test_sales_of_odd_orders_match_a_plain_count(spark):
+    """Orders with several months, without a date or a brand, and parts that come twice."""
+    jan, feb = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+    headers = [(1, jan), (1, feb), (1, feb), (2, None), (2, jan), (3, feb), (5, jan), (None, jan)]
+    lines = [(1, 1, 10), (1, 2, 20), (1, 2, 20), (2, 1, 30), (2, 2, 10), (3, 1, 30), (4, 1, 10), (5, 1, 99), (None, 1, 10)]
+    parts = [(10, "A"), (20, "B"), (20, "C"), (30, None), (None, "A")]
+    keys, sums = {}, Counter()
+    for (order, number, part), (key, month), (catalog, brand) in product(set(lines), headers, parts):
+        if order == key and part == catalog and None not in (order, part):
+            for group in product((("month", month), "all"), (("brand", brand), "all")):
+                keys.setdefault(group, set()).add(order)
+                sums[group] += number
+    want = Counter((*(None if x == "all" else x[1] for x in group), len(found), sums[group], sums[group] * 5)
+                   for group, found in keys.items())
+    found = orders.sales_report(
+        spark.createDataFrame(headers, "orderkey long, orderdate date"),
+        spark.createDataFrame([(*x, x[1]) for x in lines], "orderkey long, linenumber int, partkey long, n int")
+        .select("orderkey", "linenumber", "partkey", F.col("n").cast("decimal(12,2)").alias("quantity"),
+                (F.col("n") * 10).cast("decimal(12,2)").alias("extendedprice"),
+                F.lit(0.5).cast("decimal(4,2)").alias("discount")),
+        spark.createDataFrame(parts, "partkey long, brand string"))
+    assert Counter(map(tuple, found.collect())) == want
+
+
 @pytest.mark.parametrize("gap", [0, 1, 30])
 def test_visits_match_a_walk_through_the_requests(spark, gap):
     draw = random.Random(gap)
